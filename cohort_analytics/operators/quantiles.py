@@ -161,3 +161,34 @@ def _bucketed_running(counts, order_col, count_col, descending, buckets, cum_nam
         cum_name, (F.sum(count_col).over(w) + offset_expr).cast("long")
     ).drop("_bucket")
     return ranked, running
+
+
+def global_row_number(df: DataFrame, bucket_col: str, order: Sequence, name: str = "row_number",
+                      buckets: int = 64) -> DataFrame:
+    """Number rows 1..N in ``order`` without a window over the whole table.
+
+    ``order`` must start with ascending ``bucket_col`` (a numeric column) and
+    be unique overall. Rows are split into buckets at approximate quantile
+    edges of ``bucket_col``; each bucket numbers its rows in its own task and
+    adds the row count of the buckets before it. The edges are fixed once,
+    so a recomputed task numbers its rows the same way.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    x = F.col(bucket_col)
+    edge_row = df.where(x.isNotNull()).agg(F.percentile_approx(bucket_col, probs, 10000).alias("e")).first()
+    edges = sorted(set(edge_row["e"] or [])) if edge_row else []
+    bucket = F.when(x.isNull(), F.lit(-1)).otherwise(F.lit(0))
+    for e in edges:
+        bucket = bucket + F.when(x > F.lit(float(e)), 1).otherwise(0)
+    keyed = df.withColumn("_bucket", bucket)
+    sizes = {r["_bucket"]: r["c"] for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("c")).collect()}
+    ordered_ids = sorted(sizes)
+    offsets, running = {}, 0
+    for b in ordered_ids:
+        offsets[b] = running
+        running += sizes[b]
+    offset = F.lit(0)
+    for b in ordered_ids:
+        offset = F.when(F.col("_bucket") == b, F.lit(offsets[b])).otherwise(offset)
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    return keyed.withColumn(name, (F.row_number().over(w) + offset).cast("int")).drop("_bucket")
