@@ -78,8 +78,9 @@ def indicator_correlations(df: DataFrame, category: str, target: str, prefix: st
 def ranked_correlations(corr: DataFrame, digits: int = 3) -> DataFrame:
     """Drop undefined r; round; add sign and a rank by unrounded |r| (ties by name)."""
     defined = corr.where(F.col("r").isNotNull() & ~F.isnan("r"))
-    # One row per feature, a bounded list, so a global window is cheap here.
-    w = Window.orderBy(F.abs("r").desc(), F.col("feature").asc())
+    # One row per feature, a bounded list, so a global window is cheap here. |r| is
+    # compared at 12 decimals so that exact ties blurred by rounding noise go by name.
+    w = Window.orderBy(F.round(F.abs("r"), 12).desc(), F.col("feature").asc())
     return defined.select(
         "feature",
         F.round("r", digits).alias("r"),

@@ -247,7 +247,7 @@ def _ranked(where: str) -> str:
     return _TARGET_CTE + f"""
 SELECT feature, {_r('r', 3)} AS r, {_r('abs(r)', 3)} AS abs_r,
   CASE WHEN r >= 0 THEN 'positive' ELSE 'negative' END AS sign,
-  CAST(row_number() OVER (ORDER BY abs(r) DESC, feature ASC) AS INTEGER) AS r_rank
+  CAST(row_number() OVER (ORDER BY round(abs(r), 12) DESC, feature ASC) AS INTEGER) AS r_rank
 FROM allr WHERE r IS NOT NULL AND NOT isnan(r) {where}
 """
 
@@ -400,9 +400,11 @@ GROUP_MEASURES = [
 ]
 
 _GROUP_LONG = ANALYSIS_CTE + f"""
-, lv AS (SELECT pass_fail, measure, value FROM
-   (UNPIVOT (SELECT pass_fail, {', '.join(GROUP_MEASURES)} FROM af) ON {', '.join(GROUP_MEASURES)}
-    INTO NAME measure VALUE value) WHERE value IS NOT NULL)
+, lv AS (
+  SELECT pass_fail, unnest([{', '.join(repr(m) for m in GROUP_MEASURES)}]) AS measure,
+    unnest([{', '.join(f'CAST({m} AS DOUBLE)' for m in GROUP_MEASURES)}]) AS value
+  FROM af
+)
 """
 
 GROUP_PROFILE_SQL = _GROUP_LONG + f"""

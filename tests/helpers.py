@@ -80,18 +80,34 @@ def compare(spark_df, sql: str, sf_dir: str, tol: float = 1e-6, key: list[str] |
     s = [tuple(r[i] for i in si) for r in srows_]
     d = [tuple(r[i] for i in di) for r in drows]
     assert len(s) == len(d), f"row counts differ: spark {len(s)} vs reference {len(d)}"
-    if key:
-        ki = [columns.index(k) for k in key]
-        s.sort(key=lambda r: _sort_key([r[i] for i in ki], 6))
-        d.sort(key=lambda r: _sort_key([r[i] for i in ki], 6))
-    else:
-        s.sort(key=_sort_key)
-        d.sort(key=_sort_key)
+    bad = _unmatched(s, d, tol)
+    assert not bad, f"{len(bad)} rows differ, first unmatched spark row: {bad[0]}"
+
+
+def _coarse(row):
+    """The exact part of a row: every value that is not a float."""
+    return tuple(
+        None if isinstance(_norm(v), float) else (str(_norm(v)) if _norm(v) is not None else None) for v in row
+    )
+
+
+def _unmatched(s: list[tuple], d: list[tuple], tol: float) -> list[tuple]:
+    """Spark rows without a reference partner, matching rows one to one within ``tol``."""
+    groups: dict = {}
+    for row in d:
+        groups.setdefault(_coarse(row), []).append(row)
+    for rows in groups.values():
+        rows.sort(key=_sort_key)
     bad = []
-    for a, b in zip(s, d):
-        if not all(_close(x, y, tol) for x, y in zip(a, b)):
-            bad.append((a, b))
-    assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} reference={bad[0][1]}"
+    for row in sorted(s, key=_sort_key):
+        pool = groups.get(_coarse(row), [])
+        for k, cand in enumerate(pool):
+            if all(_close(x, y, tol) for x, y in zip(row, cand)):
+                pool.pop(k)
+                break
+        else:
+            bad.append(row)
+    return bad
 
 
 def rounding_tolerance(sql: str) -> float:
