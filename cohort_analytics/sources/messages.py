@@ -16,10 +16,13 @@ from pyspark.sql import types as T
 from cohort_analytics.functions.numeric import nan_to_null
 from cohort_analytics.schema import ID_COLUMN, ID_RECORD_SCHEMA, RECORD_COLUMNS
 
-# Quoted "NaN" or "Infinity" is text, not a number.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-# Fields whose JSON type is checked: the id and every numeric or flag field.
-TYPED_FIELDS = [f.name for f in ID_RECORD_SCHEMA.fields if not isinstance(f.dataType, T.StringType)]
+# Quoted "NaN" or "Infinity" is text, not a number. A field that fails to
+# convert puts the whole value into the corrupt-record column.
+_CORRUPT = "_corrupt_record"
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_SCHEMA = T.StructType(list(ID_RECORD_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+_PARSED = "_payload"
+_OK = "_is_object"
 
 
 def value_text(value: str | Column = "value") -> Column:
@@ -28,15 +31,29 @@ def value_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def is_json_object(text: Column, raw: Column) -> Column:
-    """True when the bytes are valid UTF-8 holding one JSON object."""
-    return F.coalesce(
-        F.is_valid_utf8(raw.cast("string")) & F.json_object_keys(text).isNotNull(), F.lit(False)
-    )
+def parse_values(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the parsed payload struct and whether the value is one JSON object.
 
+    The value is parsed once per message. Later projections only read fields
+    of the struct column, and Spark does not inline an expensive expression
+    that is read many times, so the parse is not repeated per field.
+    """
+    if _PARSED in df.columns:
+        return df
+    text = value_text(value)
+    ok = F.coalesce(F.is_valid_utf8(F.col(value).cast("string")) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    return df.select("*", F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias(_PARSED), ok.alias(_OK))
 
-def _payload(text: Column) -> Column:
-    return F.from_json(text, ID_RECORD_SCHEMA, _JSON_OPTIONS)
+
+def payload_fields(parsed: DataFrame) -> list[Column]:
+    """The 16 typed fields of a parsed frame; NULL in all of them for a non-object value."""
+    cols = []
+    for field in ID_RECORD_SCHEMA.fields:
+        c = F.when(F.col(_OK), F.col(f"{_PARSED}.{field.name}"))
+        if isinstance(field.dataType, T.DoubleType):
+            c = nan_to_null(c)
+        cols.append(c.alias(field.name))
+    return cols
 
 
 def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
@@ -46,16 +63,9 @@ def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
     ignored; field names match exactly. Non-object values give NULL in all
     16 fields.
     """
-    text = value_text(value)
-    ok = is_json_object(text, F.col(value))
-    parsed = _payload(text)
-    cols = []
-    for field in ID_RECORD_SCHEMA.fields:
-        c = F.when(ok, parsed[field.name])
-        if isinstance(field.dataType, T.DoubleType):
-            c = nan_to_null(c)
-        cols.append(c.alias(field.name))
-    return df.select("*", *cols)
+    keep = [c for c in df.columns if c not in (_PARSED, _OK)]
+    parsed = parse_values(df, value)
+    return parsed.select(*keep, *payload_fields(parsed))
 
 
 def decode_messages(envelopes: DataFrame) -> DataFrame:
@@ -79,18 +89,14 @@ def with_validation(envelopes: DataFrame, value: str = "value") -> DataFrame:
 
     A field is bad when it is present and not JSON null but does not decode
     to its type: text for a number, a fraction for the id, anything but
-    true/false for the flag. Text fields accept any scalar.
+    true/false for the flag. Text fields accept any value. The parsed payload
+    stays on the frame, so decoding it afterwards does not parse again.
     """
-    text = value_text(value)
-    ok = is_json_object(text, F.col(value))
-    typed = _payload(text)
-    loose_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in TYPED_FIELDS])
-    loose = F.from_json(text, loose_schema, _JSON_OPTIONS)
-    bad = F.lit(False)
-    for name in TYPED_FIELDS:
-        bad = bad | (loose[name].isNotNull() & typed[name].isNull())
-    reason = F.when(~ok, F.lit("not_object")).when(bad, F.lit("bad_field"))
-    return envelopes.withColumn("reason", reason)
+    parsed = parse_values(envelopes, value)
+    reason = F.when(~F.col(_OK), F.lit("not_object")).when(
+        F.col(f"{_PARSED}.{_CORRUPT}").isNotNull(), F.lit("bad_field")
+    )
+    return parsed.withColumn("reason", reason)
 
 
 def quarantine_bad_messages(envelopes: DataFrame) -> DataFrame:

@@ -47,6 +47,26 @@ def decode_batch(envelopes: DataFrame) -> DataFrame:
     return decoded.select(ID_COLUMN, *RECORD_COLUMNS, F.col("timestamp").alias("kafka_received_at"))
 
 
+def prepare_microbatch(decoded: DataFrame) -> DataFrame:
+    """Drop business duplicates, read attendance above 1 as a percentage, clamp ranges."""
+    base = dedup_business(decoded, AUDIT_COLUMNS)
+    return clamp_ranges(rescale_percent(base, "attendance_rate"), CLAMP_RANGES)
+
+
+def fill_microbatch(base: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Fill income, sleep and stress of a prepared batch and stamp its processing time.
+
+    The three fills read different columns, so their statistics all come
+    from ``base``; persist it when the batch is used more than once.
+    """
+    stamp = F.lit(processed_at) if processed_at else F.current_timestamp()
+    out = fill_from_groups(base, "family_income", "parental_education_level", approx_median_stat, base=base)
+    out = fill_from_groups(out, "sleep_hours", "age", approx_median_stat, base=base)
+    band = open_ended_label(F.col("motivation_score"), MOTIVATION_UPPERS, MOTIVATION_LABELS)
+    out = fill_from_groups(out, "stress_level", band, approx_median_stat, base=base)
+    return out.withColumn("source_generated_at", stamp.cast("timestamp")).select(*CLEAN_COLUMNS)
+
+
 def clean_microbatch(decoded: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
     """Stream cleaning of one batch of decoded records.
 
@@ -57,15 +77,7 @@ def clean_microbatch(decoded: DataFrame, processed_at: dt.datetime | None = None
     the group's approximate median and then the median of the partly filled
     column. ``source_generated_at`` is the batch's processing time.
     """
-    stamp = F.lit(processed_at) if processed_at else F.current_timestamp()
-    base = dedup_business(decoded, AUDIT_COLUMNS)
-    base = clamp_ranges(rescale_percent(base, "attendance_rate"), CLAMP_RANGES)
-    # The three fills read different columns, so their statistics share one base.
-    out = fill_from_groups(base, "family_income", "parental_education_level", approx_median_stat, base=base)
-    out = fill_from_groups(out, "sleep_hours", "age", approx_median_stat, base=base)
-    band = open_ended_label(F.col("motivation_score"), MOTIVATION_UPPERS, MOTIVATION_LABELS)
-    out = fill_from_groups(out, "stress_level", band, approx_median_stat, base=base)
-    return out.withColumn("source_generated_at", stamp.cast("timestamp")).select(*CLEAN_COLUMNS)
+    return fill_microbatch(prepare_microbatch(decoded), processed_at)
 
 
 def batch_summary(cleaned: DataFrame, batch_id: int) -> DataFrame:
@@ -154,7 +166,7 @@ def make_batch_handler(
             return
         processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         checked = with_validation(batch).persist()
-        cleaned = None
+        base = cleaned = None
         try:
             bad = checked.where(F.col("reason").isNotNull())
             if bad_messages == "fail" and not bad.isEmpty():
@@ -166,7 +178,8 @@ def make_batch_handler(
                 batch_id,
             )
             good = checked.where(F.col("reason").isNull()) if bad_messages == "quarantine" else checked
-            cleaned = clean_microbatch(decode_batch(good), processed_at).persist()
+            base = prepare_microbatch(decode_batch(good)).persist()
+            cleaned = fill_microbatch(base, processed_at).persist()
             write_batch(cleaned, paths.clean, batch_id)
             write_batch(batch_summary(cleaned, batch_id).drop("batch_id"), paths.metrics, batch_id)
             write_batch(batch_label_counts(cleaned, batch_id).drop("batch_id"), paths.labels, batch_id)
@@ -174,9 +187,9 @@ def make_batch_handler(
             if after_write:
                 after_write(batch_id)
         finally:
-            checked.unpersist()
-            if cleaned is not None:
-                cleaned.unpersist()
+            for frame in (checked, base, cleaned):
+                if frame is not None:
+                    frame.unpersist()
 
     return handle
 
