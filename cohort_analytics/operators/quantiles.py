@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 _COUNT = "_q_count"
 _CUM = "_q_cum"
 _TOTAL = "_q_total"
+_BUCKET = "_q_bucket"
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -37,22 +38,44 @@ def exact_quantiles(
     probs: Mapping[str, float],
     by: Sequence[str] = (),
     count_name: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Interpolated quantiles of ``value`` per group, one column per entry of ``probs``.
 
     The p-quantile of sorted values x0..x(n-1) sits at position p*(n-1),
     interpolating linearly between neighbours (pandas' default, and Spark's
     ``percentile``). NULL and NaN are skipped; groups without values are absent.
+
+    A group may hold most of the table, so its distinct values are not
+    ordered in one task: each group's values are split into ``buckets``
+    buckets at approximate quantile edges of that group, each (group, bucket)
+    takes its running count in its own task, and the counts of the earlier
+    buckets of the group, one number per bucket, are added back.
     """
     by = list(by)
     counts = value_counts(df, value, by)
     v = F.col(value)
     if not by:
         return _global_quantiles(counts, value, probs, count_name)
-    part = Window.partitionBy(*by)
-    ordered = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn(_CUM, F.sum(_COUNT).over(ordered)).withColumn(
-        _TOTAL, F.sum(_COUNT).over(part)
+    edge_probs = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*by).agg(F.percentile_approx(value, edge_probs, 10000).alias("_q_edges"))
+    bucketed = _join_on_groups(counts, edges, by).withColumn(
+        _BUCKET, F.size(F.filter("_q_edges", lambda e: e < v))
+    ).drop("_q_edges")
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        bucketed.groupBy(*by, _BUCKET)
+        .agg(F.sum(_COUNT).alias("_q_in_bucket"))
+        .withColumn("_q_offset", F.coalesce(F.sum("_q_in_bucket").over(earlier), F.lit(0)))
+        .withColumn(_TOTAL, F.sum("_q_in_bucket").over(group))
+        .drop("_q_in_bucket")
+    )
+    within = Window.partitionBy(*by, _BUCKET).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = _join_on_groups(bucketed, totals, [*by, _BUCKET]).withColumn(
+        _CUM, F.sum(_COUNT).over(within) + F.col("_q_offset")
     )
     aggs = [F.max(_TOTAL).alias(_TOTAL)]
     for name, p in probs.items():
@@ -72,6 +95,16 @@ def exact_quantiles(
     return grouped.select(*by, *out)
 
 
+def _join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where a NULL key matches a NULL key, as in a grouping."""
+    renamed = right.withColumnsRenamed({k: f"_q_r_{k}" for k in keys})
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_q_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "inner").drop(*[f"_q_r_{k}" for k in keys])
+
+
 def _global_quantiles(counts: DataFrame, value: str, probs: Mapping[str, float],
                       count_name: str | None) -> DataFrame:
     ranked, total = _bucketed_running(counts, value, _COUNT, False, 64, _CUM)
