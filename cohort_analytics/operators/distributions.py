@@ -17,34 +17,63 @@ from cohort_analytics.operators.profiling import long_values
 from cohort_analytics.operators.quantiles import exact_quantiles
 
 
+def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Unrounded Pearson r of each (x, y) column pair as (pair_index, x, y, r) rows.
+
+    Each row is unpivoted into one (pair, x value, y value) row per pair and
+    grouped by pair. The partial aggregate leaves one row per pair in each
+    task, so the shuffle carries len(pairs) rows per partition, and the
+    aggregate stays small enough for whole-stage code generation however
+    many pairs there are.
+    """
+    long = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(k).alias("pair_index"),
+                        F.col(x).cast("double").alias("_x"),
+                        F.col(y).cast("double").alias("_y"),
+                    )
+                    for k, (x, y) in enumerate(pairs)
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    r = long.groupBy("pair_index").agg(pearson("_x", "_y").alias("r"))
+    # Every pair gets a row, with a NULL r when no row has both values; the
+    # pair list is as long as the column list, not the data.
+    names = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
+    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair_index"))
+    return (
+        every.join(F.broadcast(r), "pair_index", "left")
+        .select("pair_index", F.element_at(names, F.col("pair_index") + 1).alias("n"), "r")
+        .select("pair_index", "n.x", "n.y", "r")
+    )
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str], digits: int | None = 3) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` over pairwise-complete rows.
 
-    One aggregate pass computes each unordered pair once; the diagonal and
-    the mirrored pairs are filled from it.
+    Each unordered pair is computed once; the mirrored pairs are copied from
+    it. Rows come in column order, x major.
     """
     cols = list(columns)
-    aggs = []
-    for i, x in enumerate(cols):
-        for j in range(i, len(cols)):
-            aggs.append(pearson(x, cols[j]).alias(f"r_{i}_{j}"))
-    one = df.agg(*aggs)
-    entries = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            a, b = (i, j) if i <= j else (j, i)
-            r = F.col(f"r_{a}_{b}")
-            if digits is not None:
-                r = F.round(r, digits)
-            entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("r")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pos = {c: i for i, c in enumerate(cols)}
+    pairs = [(x, cols[j]) for i, x in enumerate(cols) for j in range(i, len(cols))]
+    once = pair_correlations(df, pairs)
+    if digits is not None:
+        once = once.withColumn("r", F.round("r", digits))
+    mirrored = once.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
+    both = once.select("x", "y", "r").unionByName(mirrored)
+    order = F.create_map(*[item for c in cols for item in (F.lit(c), F.lit(pos[c]))])
+    return both.orderBy(order[F.col("x")], order[F.col("y")])
 
 
 def correlations_with(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Unrounded Pearson r of each feature with ``target`` as (feature, r) rows."""
-    one = df.agg(*[pearson(f, target).alias(f"r{i}") for i, f in enumerate(features)])
-    entries = [F.struct(F.lit(f).alias("feature"), F.col(f"r{i}").alias("r")) for i, f in enumerate(features)]
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    once = pair_correlations(df, [(f, target) for f in features])
+    return once.orderBy("pair_index").select(F.col("x").alias("feature"), "r")
 
 
 def indicator_correlations(df: DataFrame, category: str, target: str, prefix: str,

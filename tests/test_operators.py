@@ -18,7 +18,7 @@ from cohort_analytics.operators.cleaning import (
     keep_earliest_audit,
     mean_stat,
 )
-from cohort_analytics.operators.distributions import seeded_sample
+from cohort_analytics.operators.distributions import correlation_matrix, correlations_with, seeded_sample
 from cohort_analytics.operators.quantiles import cumulative_counts, exact_quantiles, global_row_number
 from cohort_analytics.schema import CLAMP_RANGES
 
@@ -86,6 +86,35 @@ def _random_groups(n=3000, seed=7):
     return rows
 
 
+def test_correlation_matrix_is_pairwise_complete(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for _ in range(300):
+        a = float(rng.normal())
+        b = a * 2 + float(rng.normal()) if rng.random() > 0.2 else None
+        c = int(rng.integers(0, 9)) if rng.random() > 0.1 else None
+        rows.append((a, b, c, 4.0))
+    df = spark.createDataFrame(rows, "a double, b double, c int, k double").repartition(4)
+    cols = ["a", "b", "c", "k"]
+    got = {(r["x"], r["y"]): r["r"] for r in correlation_matrix(df, cols, None).collect()}
+    assert len(got) == 16
+    for i, x in enumerate(cols):
+        for j, y in enumerate(cols):
+            pairs = [(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None]
+            xs, ys = np.array(pairs, dtype=float).T
+            if np.std(xs) == 0 or np.std(ys) == 0:
+                assert got[(x, y)] is None
+            else:
+                assert got[(x, y)] == pytest.approx(np.corrcoef(xs, ys)[0, 1], abs=1e-9)
+    order = [(r["x"], r["y"]) for r in correlation_matrix(df, cols, 3).collect()]
+    assert order == [(x, y) for x in cols for y in cols]
+    empty = correlation_matrix(df.limit(0), cols, 3).collect()
+    assert len(empty) == 16 and all(r["r"] is None for r in empty)
+    with_target = correlations_with(df, "a", ["b", "c", "k"]).collect()
+    assert [r["feature"] for r in with_target] == ["b", "c", "k"]
+    assert with_target[0]["r"] == pytest.approx(got[("b", "a")], abs=1e-9)
+
+
 def test_exact_quantiles_match_numpy(spark):
     rows = _random_groups()
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
