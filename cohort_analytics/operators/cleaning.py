@@ -94,6 +94,30 @@ def mean_stat(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFr
     return df.groupBy(*by).agg(F.avg(value).alias(name))
 
 
+def fill_group_means(df: DataFrame, targets: Sequence[str], key: str) -> DataFrame:
+    """Fill NULL ``targets`` with their mean over rows of the same ``key``.
+
+    A row whose key is NULL matches no group and keeps its NULLs. All means
+    come from one grouped aggregate over ``df`` itself, with no filter in
+    front of it, so when ``df`` ends in a shuffle (a distinct, say) Spark
+    reuses that shuffle for the statistics instead of repeating it.
+    """
+    targets = [t for t in targets if t in df.columns]
+    if not targets:
+        return df
+    k = F.col(key)
+    # The NULL-key group gets NULL means inside the aggregate and is joined
+    # null-safe: an equality join would make Spark infer a NOT NULL filter
+    # and push it under the shuffle, which then could not be reused.
+    means = df.groupBy(k.alias("_mean_key")).agg(
+        *[F.avg(F.when(k.isNotNull(), F.col(t))).alias(f"_mean_{t}") for t in targets]
+    )
+    joined = df.join(means, df[key].eqNullSafe(F.col("_mean_key")), "left")
+    return joined.withColumns(
+        {t: F.coalesce(F.col(t), F.col(f"_mean_{t}")) for t in targets}
+    ).select(*df.columns)
+
+
 def fill_from_groups(
     df: DataFrame,
     target: str,

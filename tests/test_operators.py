@@ -15,6 +15,7 @@ from cohort_analytics.operators.cleaning import (
     clamp_ranges,
     exact_median_stat,
     fill_from_groups,
+    fill_group_means,
     keep_earliest_audit,
     mean_stat,
 )
@@ -160,6 +161,25 @@ def test_cumulative_counts_brute_force(spark):
             assert cum == expected
 
 
+def test_fill_group_means_brute_force(spark):
+    rows = [
+        ("a", 1.0, None, 1), ("a", None, 4.0, 2), ("a", 3.0, 2.0, 3),
+        ("b", None, None, 4), ("b", None, 5.0, 5),
+        (None, None, 1.0, 6), (None, 9.0, None, 7),
+    ]
+    df = spark.createDataFrame(rows, "g string, x double, y double, id int").repartition(3)
+    got = {r["id"]: r for r in fill_group_means(df, ["x", "y", "absent"], "g").collect()}
+    assert fill_group_means(df, ["x", "y"], "g").columns == df.columns
+    assert len(got) == len(rows)
+    for g, x, y, i in rows:
+        for name, v, pos in (("x", x, 1), ("y", y, 2)):
+            if v is not None or g is None:
+                assert got[i][name] == v
+            else:
+                vals = [r[pos] for r in rows if r[0] == g and r[pos] is not None]
+                assert got[i][name] == (sum(vals) / len(vals) if vals else None)
+
+
 def test_global_row_number_is_a_sort(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([0.1, 0.2, 0.3]) if i % 3 else rng.random()) for i in range(2000)]
