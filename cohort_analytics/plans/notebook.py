@@ -452,6 +452,24 @@ def study_hours_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(analysis_frame(spark, data_dir), "daily_study_hours", "pass_fail", 35)
 
 
+def score_histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exam score value for each label spelling and score, over every raw row.
+
+    These are the score distributions that the score pair view shows on its
+    diagonal, counted over the whole table instead of a drawn sample. Scores
+    take few distinct values, so the partial counts are small before the
+    shuffle.
+    """
+    frame = raw_records(spark, data_dir).where(F.col("pass_fail").isNotNull())
+    long = long_values(frame, SCORE_COLUMNS, ["pass_fail"], name="score_type", value="score")
+    return (
+        long.where(F.col("score").isNotNull())
+        .groupBy("pass_fail", "score_type", "score")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select("pass_fail", "score_type", "score", "count")
+    )
+
+
 def study_hours_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of study hours per label on a 200-point grid."""
     return kernel_density(analysis_frame(spark, data_dir), "daily_study_hours", "pass_fail", 200)

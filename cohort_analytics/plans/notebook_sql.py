@@ -325,6 +325,18 @@ SELECT grid.pass_fail, grid.bin_index, lo + grid.bin_index * width AS bin_lower,
 FROM grid CROSS JOIN span LEFT JOIN counts ON counts.pass_fail = grid.pass_fail AND counts.bin_index = grid.bin_index
 """
 
+SCORE_HISTOGRAM_BY_LABEL_SQL = f"""
+WITH rw AS ({_nan_free('student_raw')}),
+long_ AS (
+  SELECT pass_fail, 'math_score' AS score_type, CAST(math_score AS DOUBLE) AS score FROM rw
+  UNION ALL SELECT pass_fail, 'reading_score', CAST(reading_score AS DOUBLE) FROM rw
+  UNION ALL SELECT pass_fail, 'writing_score', CAST(writing_score AS DOUBLE) FROM rw
+)
+SELECT pass_fail, score_type, score, count(*) AS count
+FROM long_ WHERE pass_fail IS NOT NULL AND score IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 STUDY_HOURS_DENSITY_SQL = ANALYSIS_CTE + """
 , rows_ AS (SELECT pass_fail, daily_study_hours AS v FROM af WHERE pass_fail IS NOT NULL AND daily_study_hours IS NOT NULL)
 , st AS (
@@ -455,6 +467,7 @@ NOTEBOOK_SQL = {
     "box_stats_by_group": BOX_STATS_BY_GROUP_SQL,
     "study_hours_histogram": STUDY_HOURS_HISTOGRAM_SQL,
     "study_hours_density": STUDY_HOURS_DENSITY_SQL,
+    "score_histogram_by_label": SCORE_HISTOGRAM_BY_LABEL_SQL,
     "trend_lines": TREND_LINES_SQL,
     "table_profile": TABLE_PROFILE_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
