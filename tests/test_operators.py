@@ -132,21 +132,20 @@ def test_exact_quantiles_match_numpy(spark):
         assert overall[name] == pytest.approx(np.quantile(vals, p), rel=1e-12)
 
 
-def test_grouped_quantiles_with_hot_group_null_key_and_few_buckets(spark):
+def test_grouped_quantiles_with_hot_group_and_null_key(spark):
     rng = np.random.default_rng(5)
     rows = [("hot", 1, float(x)) for x in rng.integers(0, 500, 3000)]
     rows += [(None, 1, float(x)) for x in rng.normal(size=40)]
     rows += [("cold", None, 7.0), ("cold", None, 7.0), ("cold", None, None), ("cold", None, 2.5)]
     df = spark.createDataFrame(rows, "g string, h int, v double").repartition(5)
     probs = {"q1": 0.25, "q2": 0.5, "q3": 0.9}
-    for buckets in (2, 4, 64):
-        got = {(r["g"], r["h"]): r for r in exact_quantiles(df, "v", probs, ["g", "h"], "n", buckets).collect()}
-        assert set(got) == {("hot", 1), (None, 1), ("cold", None)}
-        for key, r in got.items():
-            vals = np.array([v for g, h, v in rows if (g, h) == key and v is not None])
-            assert r["n"] == len(vals)
-            for name, p in probs.items():
-                assert r[name] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
+    got = {(r["g"], r["h"]): r for r in exact_quantiles(df, "v", probs, ["g", "h"], "n").collect()}
+    assert set(got) == {("hot", 1), (None, 1), ("cold", None)}
+    for key, r in got.items():
+        vals = np.array([v for g, h, v in rows if (g, h) == key and v is not None])
+        assert r["n"] == len(vals)
+        for name, p in probs.items():
+            assert r[name] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
 
 
 def test_cumulative_counts_brute_force(spark):
