@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_analytics.llm.common import documents
+from cohort_analytics.llm.common import documents, durable
 
 #: Bounds on the sample that is fitted: confirmed toxic texts, and texts taken whatever their label.
 MOST_POSITIVE = 4_000
@@ -71,28 +71,30 @@ def text_features(text: str | None) -> np.ndarray:
     return np.array(sorted({x for word in words for x in word_features(word)}), dtype=np.int32)
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
+def telling_features(toxic: np.ndarray, others: np.ndarray, n_toxic: int, n_others: int) -> np.ndarray:
+    """The buckets that toxic texts hold far more often than the sample as a whole.
+
+    ``toxic`` and ``others`` count the texts that hold each bucket, out of n_toxic positive and
+    n_others unlabelled ones.
+    """
+    share = (toxic + others + 1) / (n_toxic + n_others + 2)
+    surplus = (toxic - n_toxic * share) / np.sqrt(max(n_toxic, 1) * share * (1 - share))
+    return np.flatnonzero((surplus > 5) & (toxic >= 3))
+
+
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], chosen: np.ndarray, prior: float) -> ToxicityModel:
     """Minimises the non-negative positive-unlabelled risk of a linear classifier.
 
-    Only features that toxic texts hold far more often than the sample as a whole take part.
+    The texts are given by those of the ``chosen`` features (sorted buckets) that they hold.
     Without positive or unlabelled texts the model gives every text the prior.
     """
     prior = min(max(prior, 1e-6), 0.5)
     bias = float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:
         return ToxicityModel(bias)
-    kinds = []
-    for texts in (positive, unlabelled):
-        kinds.append((np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(x) for x in texts]), len(texts)))
-    (fp, rp, np_), (fu, ru, nu) = kinds
-    toxic, others = np.bincount(fp, minlength=BUCKETS), np.bincount(fu, minlength=BUCKETS)
-    share = (toxic + others + 1) / (np_ + nu + 2)
-    surplus = (toxic - np_ * share) / np.sqrt(np_ * share * (1 - share))
-    chosen = np.flatnonzero((surplus > 5) & (toxic >= 3))
-    place = np.full(BUCKETS, -1)
-    place[chosen] = np.arange(len(chosen))
-    fp, rp = place[fp][place[fp] >= 0], rp[place[fp] >= 0]
-    fu, ru = place[fu][place[fu] >= 0], ru[place[fu] >= 0]
+    np_, nu = len(positive), len(unlabelled)
+    fp, fu = (np.searchsorted(chosen, np.concatenate(texts).astype(np.int64)) for texts in (positive, unlabelled))
+    rp, ru = (np.repeat(np.arange(len(texts)), [len(x) for x in texts]) for texts in (positive, unlabelled))
 
     solution = np.append(np.zeros(len(chosen)), bias)
     mean, square = np.zeros_like(solution), np.zeros_like(solution)
@@ -120,6 +122,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
     The positive sample is up to MOST_POSITIVE texts labelled 1. The unlabelled sample is up
     to MOST_UNLABELLED covered texts, whatever their label. The share of ones among all labels
     is the class prior. Both samples are the first by a hash of the key, so they repeat.
+    Spark counts the sample's features; only the counts and each text's telling features are fetched.
     """
     marked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, F.col(label).alias("toxic"))
     prior = marked.agg(F.avg("toxic")).first()[0] or 0.0
@@ -132,9 +135,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
         return texts.map(text_features, na_action=None)
 
     sample = F.broadcast(positive.union(unlabelled).groupBy(key).agg(F.collect_set("positive").alias("sides")))
-    found = docs.select(key, text).join(sample, key).select("sides", features(text).alias("features")).toPandas()
-    rows = [(np.asarray(x, dtype=np.int64), set(y)) for x, y in zip(found["features"], found["sides"], strict=True)]
-    return fit([x for x, sides in rows if True in sides], [x for x, sides in rows if False in sides], prior)
+    found = durable(docs.select(key, text).join(sample, key).select("sides", features(text).alias("features")))
+    toxic, other = (F.count_if(F.array_contains("sides", side)) for side in (True, False))
+    n_toxic, n_others = found.agg(toxic, other).first()
+    held = found.select("sides", F.explode("features").alias("feature")).groupBy("feature")
+    counts = held.agg(toxic.alias("toxic"), other.alias("others")).toPandas()
+    by_bucket = [np.bincount(counts["feature"], counts[side], BUCKETS) for side in ("toxic", "others")]
+    chosen = telling_features(*by_bucket, n_toxic, n_others)
+
+    @F.pandas_udf("array<int>")
+    def telling(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: x[np.isin(x, chosen)])
+
+    texts = found.select("sides", telling("features").alias("features")).toPandas()
+    sides = [[x for x, y in zip(texts["features"], texts["sides"], strict=True) if side in y] for side in (True, False)]
+    return fit(*sides, chosen, prior)
 
 
 def toxicity_score(model: ToxicityModel) -> Callable[[Column | str], Column]:
