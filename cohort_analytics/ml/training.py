@@ -115,8 +115,7 @@ def prepare(labelled: DataFrame) -> Prepared:
     if not numeric and not categorical:
         raise ValueError("no feature column present")
     label_model = fit_label_index(labelled)
-    indexed = label_model.transform(labelled)
-    split = hash_split(indexed)
+    split = label_model.transform(hash_split(labelled))
     train_rows = split.where(F.col("part") == "train")
     prep_model = preprocessing(numeric, categorical).fit(train_rows)
     vectors = prep_model.transform(split).select(LABEL_TEXT, LABEL_INDEX, FEATURES_COL, "part")

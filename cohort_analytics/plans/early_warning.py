@@ -37,7 +37,7 @@ from cohort_analytics.operators.quantiles import global_row_number
 from cohort_analytics.plans.zone import clean_for_training
 from cohort_analytics.schema import ID_COLUMN, LABEL_COLUMN
 from cohort_analytics.session import shared_dir
-from cohort_analytics.sources.tables import path_size, read_table, table_path
+from cohort_analytics.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -102,9 +102,14 @@ train_naive_bayes = _single_candidate("naive_bayes")
 
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
-    """Where models trained on a data folder's clean zone are kept."""
-    source = table_path(data_dir, "clean_records")
-    key = hashlib.sha1(f"{source}:{path_size(spark, source)}".encode()).hexdigest()[:16]
+    """Where models trained on the present rows of a folder's clean zone are kept.
+
+    The folder is named by a checksum of all rows, so a changed table never gets an older table's model.
+    """
+    rows = read_table(spark, data_dir, "clean_records")
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    content = rows.agg(F.count(F.lit(1)), checksum).first()
+    key = hashlib.sha1(f"{table_path(data_dir, 'clean_records')}:{content[0]}:{content[1]}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/models/early_warning/{key}"
 
 

@@ -56,6 +56,7 @@ def stream_batch_summary(spark: SparkSession, data_dir: str, root: str | None =
     paths = consume(spark, message_source(data_dir), root)
     metrics = read_zone(spark, paths.metrics)
     first = ["batch_id", "cleaned_rows"]
+    metrics = metrics.withColumn("batch_id", F.col("batch_id").cast("long"))  # read back from folder names as int
     return metrics.select(*first, *[c for c in metrics.columns if c not in first])
 
 

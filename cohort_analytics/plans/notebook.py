@@ -197,22 +197,32 @@ def income_log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 column per gender spelling (NULL as gender_missing) for every analysis row.
 
-    The spellings become columns, so they are read first; they are a short
-    list of distinct values, checked against ``max_values``.
+    The spellings become columns, so their distinct values are read first.
     """
     frame = analysis_frame(spark, data_dir)
     return dummy_columns(frame, "gender", keep=[ID_COLUMN, "gender"])
 
 
-def dummy_columns(df: DataFrame, column: str, keep=(), max_values: int = 1000) -> DataFrame:
-    """0.0/1.0 indicator columns ``<column>_<value>`` for each distinct value, none dropped."""
-    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values; use indicator_correlations")
+def dummy_columns(df: DataFrame, column: str, keep=()) -> DataFrame:
+    """0.0/1.0 indicator columns ``<column>_<value>`` for each distinct value, none dropped.
+
+    Tables compare column names without case, so a value whose name is taken
+    gets a number: ``Female`` and ``female`` give ``gender_Female`` and
+    ``gender_female_2``.
+    """
+    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
     c = F.col(column)
-    cols = [F.coalesce((c == F.lit(v)).cast("double"), F.lit(0.0)).alias(f"{column}_{v}") for v in sorted(values)]
-    cols.append(c.isNull().cast("double").alias(f"{column}_missing"))
-    return df.select(*keep, *cols)
+    missing = f"{column}_missing"
+    taken = {missing.lower(), *(k.lower() for k in keep)}
+    cols = []
+    for v in sorted(values):
+        name, copy = f"{column}_{v}", 1
+        while name.lower() in taken:
+            copy += 1
+            name = f"{column}_{v}_{copy}"
+        taken.add(name.lower())
+        cols.append(F.coalesce((c == F.lit(v)).cast("double"), F.lit(0.0)).alias(name))
+    return df.select(*keep, *cols, c.isNull().cast("double").alias(missing))
 
 
 # Cohort tables.

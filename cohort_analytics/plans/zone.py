@@ -70,10 +70,9 @@ def clean_for_training(zone: DataFrame, threshold: float = 50.0, check: bool = T
     if not features:
         raise ValueError("no feature column present")
     labelled = with_normalized_label(zone, threshold).where(F.col("pass_fail_label").isin("Pass", "Fail"))
-    out = dedup_business(labelled, AUDIT_COLUMNS)
-    if check and out.isEmpty():
+    if check and labelled.isEmpty():
         raise ValueError("no row has a recognised pass/fail label")
-    return out
+    return dedup_business(labelled, AUDIT_COLUMNS)
 
 
 def clean_for_training_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from cohort_analytics.schema import ID_COLUMN, ID_RECORD_SCHEMA, RECORD_COLUMNS
 # Quoted "NaN" or "Infinity" is text, not a number. A field that fails to
 # convert puts the whole value into the corrupt-record column.
 _CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT}
 _PARSE_SCHEMA = T.StructType(list(ID_RECORD_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
 _PARSED = "_payload"
 _OK = "_is_object"
@@ -41,7 +42,10 @@ def parse_values(df: DataFrame, value: str = "value") -> DataFrame:
     if _PARSED in df.columns:
         return df
     text = value_text(value)
-    ok = F.coalesce(F.is_valid_utf8(F.col(value).cast("string")) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    # As the only element of an array, an object can't be followed by other text.
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
+    single = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull()
+    ok = F.coalesce(F.is_valid_utf8(F.col(value).cast("string")) & single, F.lit(False))
     return df.select("*", F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias(_PARSED), ok.alias(_OK))
 
 

@@ -164,7 +164,7 @@ def make_batch_handler(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        processed_at = dt.datetime.now(dt.timezone.utc)
         checked = with_validation(batch).persist()
         base = cleaned = None
         try:

@@ -50,6 +50,14 @@ def test_decode_keeps_good_fields_and_nulls_bad_ones(spark):
         assert all(r[name] is None for name, _ in RECORD_FIELDS) and r["student_id"] is None
 
 
+def test_only_strict_json_objects_are_valid(spark):
+    bad = ["{'age': 18}", '{"age": 18} junk', '{"age": 18}, {"age": 19}', '{"age": 18}}']
+    values = [*bad, ' {"age": 18, "x": [{"y": null}]} ']
+    out = quarantine_bad_messages(_envelopes(spark, values)).collect()
+    assert {r["offset"]: r["reason"] for r in out} == {k: "not_object" for k in range(4)}
+    assert [r["age"] for r in decode_messages(_envelopes(spark, values)).orderBy("offset").collect()] == [None] * 4 + [18.0]
+
+
 def test_quarantine_reasons(spark):
     values = [_msg(), _msg(age="eighteen"), _msg(student_id=2.5), _msg(private_tutoring=1), _msg(gender=7),
               "{bad", "null", "", '{"unknown": {"nested": true}}', b"{\"gender\": \"\xff\"}"]

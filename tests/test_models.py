@@ -5,8 +5,15 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cohort_analytics.ml.training import CANDIDATE_ORDER, LABEL_TEXT, hash_split, save_model, train_and_select
-from cohort_analytics.plans.early_warning import labelled_rows, score
+from cohort_analytics.ml.training import (
+    CANDIDATE_ORDER,
+    LABEL_TEXT,
+    hash_split,
+    prepare,
+    save_model,
+    train_and_select,
+)
+from cohort_analytics.plans.early_warning import labelled_rows, score, train_test_split
 from cohort_analytics.sources.tables import read_table
 
 
@@ -65,3 +72,12 @@ def test_split_is_stable_and_near_eighty_percent(spark, small_dir):
     n = len(a)
     share = sum(1 for _, p in a if p == "train") / n
     assert abs(share - 0.8) <= 4 * (0.16 / n) ** 0.5
+
+
+def test_trainer_uses_the_reported_split(spark, small_dir):
+    reported = {row["part"]: row["rows"] for row in train_test_split(spark, small_dir).collect()}
+    prepared = prepare(labelled_rows(spark, small_dir))
+    try:
+        assert reported == {"train": prepared.train.count(), "test": prepared.test.count()}
+    finally:
+        prepared.release()

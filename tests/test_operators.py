@@ -21,6 +21,7 @@ from cohort_analytics.operators.cleaning import (
 )
 from cohort_analytics.operators.distributions import correlation_matrix, correlations_with, seeded_sample
 from cohort_analytics.operators.quantiles import cumulative_counts, exact_quantiles, global_row_number
+from cohort_analytics.plans.notebook import dummy_columns
 from cohort_analytics.schema import CLAMP_RANGES
 
 
@@ -256,3 +257,11 @@ def test_nan_is_not_a_band(spark):
     schema = T.StructType([T.StructField("v", T.DoubleType())])
     df = spark.createDataFrame([(float("nan"),)], schema)
     assert df.select(Bands([0, 1], ["x"]).label("v")).first()[0] is None
+
+
+def test_indicator_names_differ_without_case(spark, scratch):
+    values = ["Female", "female", "missing", "Missing", None]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "id int, gender string")
+    dummy_columns(df, "gender", keep=["id"]).write.parquet(f"{scratch}/dummies")
+    rows = spark.read.parquet(f"{scratch}/dummies").collect()
+    assert len(rows) == 5 and all(sum(row[1:]) == 1 for row in rows)
