@@ -9,11 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_analytics.functions.numeric import nan_to_null
+from cohort_analytics.operators.cleaning import approx_median_stat, fill_from_groups
 from cohort_analytics.schema import LABEL_COLUMN, RECORD_COLUMNS
 from cohort_analytics.session import new_run_dir
 from cohort_analytics.sources.messages import decode_payload
 from cohort_analytics.sources.tables import read_table, table_path
-from cohort_analytics.streaming.consumer import CLEAN_COLUMNS, ZonePaths, read_zone, run_consumer
+from cohort_analytics.streaming.consumer import (
+    CLEAN_COLUMNS,
+    ZonePaths,
+    clean_microbatch,
+    decode_batch,
+    motivation_band,
+    read_zone,
+    run_consumer,
+)
 from cohort_analytics.streaming.producer import clean_for_publish, publish
 from cohort_analytics.streaming.transport import FileTopic
 
@@ -60,6 +70,25 @@ def stream_batch_summary(spark: SparkSession, data_dir: str, root: str | None =
     return metrics.select(*first, *[c for c in metrics.columns if c not in first])
 
 
+def batch_label_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rows per raw label and per normalised outcome of every batch the consumer stored."""
+    counts = read_zone(spark, consume(spark, message_source(data_dir), root).labels)
+    return counts.select(F.col("batch_id").cast("long").alias("batch_id"), "kind", "label", "n")
+
+
+def clean_messages_as_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumer's cleaning of the whole message table as one batch, without a stream."""
+    return clean_microbatch(decode_batch(read_table(spark, data_dir, "student_messages")))
+
+
+def impute_banded_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with missing stress filled by the approximate median of the motivation band."""
+    raw = read_table(spark, data_dir, "student_raw")
+    stated = raw.withColumn("stress_level", nan_to_null(F.col("stress_level")))
+    band = motivation_band(nan_to_null(F.col("motivation_score")))
+    return fill_from_groups(stated, "stress_level", band, approx_median_stat).select(*raw.columns)
+
+
 def resume_student_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                           restarts: int = 1) -> DataFrame:
     """Run the consumer, then restart it ``restarts`` times from its checkpoint.

@@ -17,10 +17,11 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.binning import open_ended_label
+from cohort_analytics.functions.labels import normalized_label
 from cohort_analytics.operators.cleaning import (
     approx_median_stat,
     clamp_ranges,
@@ -41,6 +42,11 @@ MOTIVATION_LABELS = ["0-20", "21-40", "41-60", "61-80", "81-100"]
 CLEAN_COLUMNS = [ID_COLUMN, *RECORD_COLUMNS, *AUDIT_COLUMNS]
 
 
+def motivation_band(score: Column) -> Column:
+    """The band of a motivation score, by which missing stress is filled."""
+    return open_ended_label(score, MOTIVATION_UPPERS, MOTIVATION_LABELS)
+
+
 def decode_batch(envelopes: DataFrame) -> DataFrame:
     """Payload fields and the message time of each envelope; ``final_result`` is not read."""
     decoded = decode_payload(envelopes)
@@ -62,7 +68,7 @@ def fill_microbatch(base: DataFrame, processed_at: dt.datetime | None = None) ->
     stamp = F.lit(processed_at) if processed_at else F.current_timestamp()
     out = fill_from_groups(base, "family_income", "parental_education_level", approx_median_stat, base=base)
     out = fill_from_groups(out, "sleep_hours", "age", approx_median_stat, base=base)
-    band = open_ended_label(F.col("motivation_score"), MOTIVATION_UPPERS, MOTIVATION_LABELS)
+    band = motivation_band(F.col("motivation_score"))
     out = fill_from_groups(out, "stress_level", band, approx_median_stat, base=base)
     return out.withColumn("source_generated_at", stamp.cast("timestamp")).select(*CLEAN_COLUMNS)
 
@@ -97,10 +103,11 @@ def batch_summary(cleaned: DataFrame, batch_id: int) -> DataFrame:
 
 
 def batch_label_counts(cleaned: DataFrame, batch_id: int) -> DataFrame:
-    """Rows per raw label spelling in one batch."""
-    return cleaned.groupBy(LABEL_COLUMN).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(batch_id).cast("long").alias("batch_id"), LABEL_COLUMN, "n"
-    )
+    """Rows of one batch per raw label spelling and per normalised outcome; NULL is a group of either kind."""
+    raw = cleaned.groupBy(F.col(LABEL_COLUMN).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    outcomes = raw.groupBy(normalized_label(F.col("label")).alias("label")).agg(F.sum("n").alias("n"))
+    kinds = raw.withColumn("kind", F.lit("raw")).unionByName(outcomes.withColumn("kind", F.lit("normalised")))
+    return kinds.select(F.lit(batch_id).cast("long").alias("batch_id"), "kind", "label", "n")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

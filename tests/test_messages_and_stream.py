@@ -4,11 +4,14 @@ Every record and message below is made up for the test.
 """
 
 import json
+import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_analytics.plans import ingest
 from cohort_analytics.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
 from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages
 from cohort_analytics.streaming.consumer import BadMessages, make_batch_handler, run_consumer, ZonePaths
@@ -155,3 +158,33 @@ def test_bad_message_modes(spark, scratch):
     from cohort_analytics.sources.tables import path_exists
 
     assert not path_exists(spark, empty.clean)
+
+
+def test_batch_label_counts_add_up(spark, small_dir):
+    counts = ingest.batch_label_counts(spark, small_dir)
+    assert counts.dtypes == [("batch_id", "bigint"), ("kind", "string"), ("label", "string"), ("n", "bigint")]
+    rows = counts.collect()
+    cleaned = ingest.clean_messages_as_one_batch(spark, small_dir).collect()
+    raw = {r["label"]: r["n"] for r in rows if r["kind"] == "raw"}
+    assert raw == dict(Counter(r["pass_fail"] for r in cleaned))
+    assert sum(r["n"] for r in rows if r["kind"] == "normalised") == len(cleaned)
+    assert {r["label"] for r in rows if r["kind"] == "normalised"} <= {"Pass", "Fail", None}
+
+
+def test_missing_stress_takes_its_band_median(spark, small_dir):
+    before = spark.read.parquet(f"{small_dir}/student_raw.parquet")
+    after = ingest.impute_banded_median(spark, small_dir)
+    assert after.columns == before.columns and after.count() == before.count()
+
+    def by_band(rows):
+        found = defaultdict(list)
+        for r in rows:
+            score = r["motivation_score"]
+            found[None if score is None else min(4, max(0, math.ceil(score / 20) - 1))].append(r["stress_level"])
+        return found
+
+    filled = by_band(after.collect())
+    for band, values in by_band(before.collect()).items():
+        known = sorted(v for v in values if v is not None)
+        expected = Counter(known) + Counter({known[(len(known) + 1) // 2 - 1]: len(values) - len(known)})
+        assert Counter(filled[band]) == expected
