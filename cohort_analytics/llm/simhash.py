@@ -66,6 +66,8 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     are compared in full. Signatures shared by many are joined together with a second
     signature, of the quarters of the other half, so that a crowd is not compared pair by pair.
     """
+    # Fingerprints are few bytes, but each becomes 64 rows: spread them over all tasks first.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     signed = []
     for part in (0, 1):
         signatures = F.explode(_wildcards(F.col("print"), 32, part)).alias("signature")
