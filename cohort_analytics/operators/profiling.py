@@ -125,8 +125,14 @@ def long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
     return long.withColumn(value, F.when(~F.isnan(v), v))
 
 
+def every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """``summary`` with a row for each of ``columns``; those that it lacks have 0 in ``counts`` and NULL elsewhere."""
+    names = summary.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(summary, "column_name", "left").na.fill(0, list(counts))
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per column."""
+    """count, mean, sample std, min, interpolated quartiles and max per column; a column without values has count 0."""
     long = long_values(df, columns).where(F.col("value").isNotNull())
     moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
@@ -137,13 +143,13 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     quarts = exact_quantiles(long, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, ["column_name"])
     order = F.array(*[F.lit(c) for c in columns])
-    out = F.broadcast(moments).join(quarts, "column_name", "left")
+    out = every_column(F.broadcast(moments).join(quarts, "column_name", "left"), columns, ["n"])
     out = out.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
     return out.orderBy(F.array_position(order, F.col("column_name")))
 
 
 def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, distinct count, most frequent value (ties to the smallest text) and its count."""
+    """count, distinct count, most frequent value (ties to the smallest text) and its count, for every column."""
     texts = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
     long = texts.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
     freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
@@ -151,13 +157,14 @@ def describe_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     out = freq.groupBy("column_name").agg(
         F.sum("c").alias("n"), F.count(F.lit(1)).alias("distinct_values"), best.alias("b")
     )
-    return out.select(
+    found = out.select(
         "column_name",
         F.col("n").cast("long"),
         F.col("distinct_values").cast("long"),
         F.col("b.v").alias("top"),
         (-F.col("b.neg")).cast("long").alias("top_count"),
     )
+    return every_column(found, columns, ["n", "distinct_values"])
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Both start by counting rows per distinct value, a map-side combined
 aggregate, so later steps see distinct values rather than rows. Quantiles
-then take running counts within each group. Global running counts (for
+then order only the values near the wanted ranks. Global running counts (for
 ``cume_dist`` and ``percent_rank`` over a whole table) avoid a window with no
 partition key: values are split into buckets at approximate quantile edges,
 each bucket takes its running count in its own task, and bucket offsets,
@@ -12,6 +12,8 @@ one number per bucket, are added back.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 _COUNT = "_q_count"
 _CUM = "_q_cum"
 _TOTAL = "_q_total"
+#: Buckets of values are a thousandth of a value wide, or narrower below 1.
+_BUCKETS_PER_E = 1000
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -44,53 +48,63 @@ def exact_quantiles(
     interpolating linearly between neighbours (pandas' default, and Spark's
     ``percentile``). NULL and NaN are skipped; groups without values are absent.
     """
+    return quantiles_of_counts(value_counts(df, value, by), value, _COUNT, probs, by, count_name)
+
+
+def quantiles_of_counts(
+    counts: DataFrame,
+    value: str,
+    count: str,
+    probs: Mapping[str, float],
+    by: Sequence[str] = (),
+    count_name: str | None = None,
+    discrete: bool = False,
+) -> DataFrame:
+    """Quantiles from one row per (group, value) and its number of occurrences.
+
+    Values fall into buckets that keep their order. Rows per bucket tell which
+    buckets hold the wanted ranks, and only the values of these are put in
+    order, each bucket in a task of its own. With ``discrete`` a quantile is the
+    smallest value that a share p of the group doesn't exceed, not an interpolation.
+    """
     by = list(by)
-    counts = value_counts(df, value, by)
     v = F.col(value)
-    if not by:
-        return _global_quantiles(counts, value, probs, count_name)
-    part = Window.partitionBy(*by)
-    ordered = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn(_CUM, F.sum(_COUNT).over(ordered)).withColumn(
-        _TOTAL, F.sum(_COUNT).over(part)
+    bucket = F.floor(F.signum(v) * F.log1p(F.abs(v)) * _BUCKETS_PER_E)
+    # One struct stands for the group: structs are equal where their fields are, NULLs included.
+    group = F.struct(*by) if by else F.lit(0)
+    counts = counts.select(group.alias("_group"), v.alias("_value"), F.col(count).alias(_COUNT), bucket.alias("_bucket"))
+    buckets = Window.partitionBy("_group")
+    before = F.sum("_rows").over(buckets.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = (
+        counts.groupBy("_group", "_bucket")
+        .agg(F.sum(_COUNT).alias("_rows"))
+        .select("_group", "_bucket", "_rows", F.coalesce(before, F.lit(0)).alias("_before"),
+                F.sum("_rows").over(buckets).alias(_TOTAL))
     )
+    total = F.col(_TOTAL)
+    position = {
+        name: F.greatest(F.ceil(F.lit(float(p)) * total) - 1, F.lit(0)) if discrete else F.lit(float(p)) * (total - 1)
+        for name, p in probs.items()
+    }
+    ranks = {name: (F.floor(at), F.ceil(at)) for name, at in position.items()}
+    holds = [(F.col("_before") <= r) & (r < F.col("_before") + F.col("_rows")) for pair in ranks.values() for r in pair]
+    near = counts.join(sizes.where(reduce(or_, holds)).drop("_rows"), ["_group", "_bucket"])
+    ordered = Window.partitionBy("_group", "_bucket").orderBy("_value")
+    running = F.sum(_COUNT).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    near = near.withColumn(_CUM, running + F.col("_before"))
     aggs = [F.max(_TOTAL).alias(_TOTAL)]
-    for name, p in probs.items():
-        low_rank = F.floor(F.lit(float(p)) * (F.col(_TOTAL) - 1))
+    for name, (low, high) in ranks.items():
         # The value at 0-based rank r is the smallest value whose running count exceeds r.
-        aggs.append(F.min(F.when(F.col(_CUM) > low_rank, v)).alias(f"_lo_{name}"))
-        aggs.append(F.min(F.when(F.col(_CUM) > low_rank + 1, v)).alias(f"_hi_{name}"))
-    grouped = ranked.groupBy(*by).agg(*aggs)
-    out = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col(_TOTAL) - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_lo_{name}"), F.coalesce(F.col(f"_hi_{name}"), F.col(f"_lo_{name}"))
-        out.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    if count_name:
-        out.append(F.col(_TOTAL).alias(count_name))
-    return grouped.select(*by, *out)
-
-
-def _global_quantiles(counts: DataFrame, value: str, probs: Mapping[str, float],
-                      count_name: str | None) -> DataFrame:
-    ranked, total = _bucketed_running(counts, value, _COUNT, False, 64, _CUM)
-    v = F.col(value)
-    aggs, finals = [], []
-    for name, p in probs.items():
-        pos = float(p) * (total - 1) if total else 0.0
-        low = int(pos // 1)
-        frac = pos - low
-        lo = F.min(F.when(F.col(_CUM) > low, v))
-        hi = F.min(F.when(F.col(_CUM) > low + 1, v))
-        aggs.append(lo.alias(f"_lo_{name}"))
-        aggs.append(hi.alias(f"_hi_{name}"))
-        lo_c, hi_c = F.col(f"_lo_{name}"), F.coalesce(F.col(f"_hi_{name}"), F.col(f"_lo_{name}"))
-        finals.append((lo_c if frac == 0 else lo_c + F.lit(frac) * (hi_c - lo_c)).alias(name))
+        aggs.append(F.min(F.when(F.col(_CUM) > low, F.col("_value"))).alias(f"_lo_{name}"))
+        aggs.append(F.min(F.when(F.col(_CUM) > high, F.col("_value"))).alias(f"_hi_{name}"))
+    out = [F.col("_group")[k].alias(k) for k in by]
+    for name, at in position.items():
+        lo, hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        share = at - F.floor(at)
+        out.append(F.when(share == 0, lo).otherwise(lo + share * (hi - lo)).alias(name))
     if count_name:
-        finals.append(F.lit(total).cast("long").alias(count_name))
-    out = ranked.agg(*aggs).select(*finals)
-    return out if total else out.limit(0)
+        out.append(total.alias(count_name))
+    return near.groupBy("_group").agg(*aggs).select(*out)
 
 
 def approx_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.numeric import nan_to_null
-from cohort_analytics.operators.cleaning import approx_median_stat, fill_from_groups
+from cohort_analytics.operators.cleaning import fill_group_medians
 from cohort_analytics.schema import LABEL_COLUMN, RECORD_COLUMNS
 from cohort_analytics.session import new_run_dir
 from cohort_analytics.sources.messages import decode_payload
@@ -82,11 +82,11 @@ def clean_messages_as_one_batch(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def impute_banded_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export with missing stress filled by the approximate median of the motivation band."""
+    """The raw export with missing stress filled by the median (the lower middle value) of the motivation band."""
     raw = read_table(spark, data_dir, "student_raw")
     stated = raw.withColumn("stress_level", nan_to_null(F.col("stress_level")))
     band = motivation_band(nan_to_null(F.col("motivation_score")))
-    return fill_from_groups(stated, "stress_level", band, approx_median_stat).select(*raw.columns)
+    return fill_group_medians(stated, {"stress_level": band}, discrete=True)
 
 
 def resume_student_stream(spark: SparkSession, data_dir: str, root: str | None = None,

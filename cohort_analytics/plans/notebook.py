@@ -8,13 +8,15 @@ from the raw export as stored where a table describes raw data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions.binning import Bands
 from cohort_analytics.functions.labels import target_encoded
 from cohort_analytics.functions.numeric import log1p_or_null, nan_to_null, row_mean
-from cohort_analytics.operators.cleaning import exact_median_stat, fill_from_groups
+from cohort_analytics.operators.cleaning import fill_group_medians
 from cohort_analytics.operators.cohorts import band_table, group_table, quantile_band_table
 from cohort_analytics.operators.distributions import (
     box_stats,
@@ -32,6 +34,7 @@ from cohort_analytics.operators.profiling import (
     describe_numeric,
     describe_text,
     duplicate_count,
+    every_column,
     long_values,
     missing_counts,
     table_profile,
@@ -41,6 +44,7 @@ from cohort_analytics.schema import DOUBLE_COLUMNS, ID_COLUMN, RECORD_COLUMNS, S
 from cohort_analytics.sources.tables import read_table, read_table_with_row_key
 
 ROW_KEY = "_row_key"
+IMPUTED_COLUMNS = ("family_income", "sleep_hours", "stress_level")
 
 # Stress is imputed per motivation band: [0,25], (25,50], (50,75], (75,100].
 MOTIVATION_QUARTER_BANDS = Bands([0, 25, 50, 75, 100], ["0-25", "26-50", "51-75", "76-100"])
@@ -113,8 +117,8 @@ def raw_records(spark: SparkSession, data_dir: str, row_key: bool = False) -> Da
     return df.withColumns({c: nan_to_null(F.col(c)) for c in DOUBLE_COLUMNS if c in df.columns})
 
 
-def impute_exact_median(raw: DataFrame) -> DataFrame:
-    """Label-free imputation with exact interpolated medians.
+def impute_exact_median(raw: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
+    """Label-free imputation of ``columns`` with exact interpolated medians.
 
     Income by parental education, sleep by age, stress by motivation band;
     rows left NULL (NULL key, out-of-band value, group without values) take
@@ -122,12 +126,12 @@ def impute_exact_median(raw: DataFrame) -> DataFrame:
     different columns, so all statistics come from the same input.
     """
     base = raw.withColumns({c: nan_to_null(F.col(c)) for c in DOUBLE_COLUMNS if c in raw.columns})
-    out = fill_from_groups(base, "family_income", "parental_education_level", exact_median_stat, base=base)
-    out = fill_from_groups(out, "sleep_hours", "age", exact_median_stat, base=base)
-    out = fill_from_groups(
-        out, "stress_level", MOTIVATION_QUARTER_BANDS.index("motivation_score"), exact_median_stat, base=base
-    )
-    return out
+    keys = {
+        "family_income": F.col("parental_education_level"),
+        "sleep_hours": F.col("age"),
+        "stress_level": MOTIVATION_QUARTER_BANDS.index("motivation_score"),
+    }
+    return fill_group_medians(base, {c: keys[c] for c in columns})
 
 
 def with_analysis_columns(df: DataFrame) -> DataFrame:
@@ -140,11 +144,16 @@ def with_analysis_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def analysis_frame(spark: SparkSession, data_dir: str, row_key: bool = False) -> DataFrame:
-    """Imputed raw export plus target_encoded, avg_score and log_family_income."""
+def analysis_frame(
+    spark: SparkSession, data_dir: str, row_key: bool = False, imputed: Sequence[str] = IMPUTED_COLUMNS
+) -> DataFrame:
+    """Raw export with ``imputed`` columns filled, plus target_encoded, avg_score and log_family_income.
+
+    A table that reads only some of the imputed columns names them, which spares the others' medians.
+    """
     raw = raw_records(spark, data_dir, row_key)
     keep = [ID_COLUMN, *RECORD_COLUMNS] + ([ROW_KEY] if row_key else [])
-    return with_analysis_columns(impute_exact_median(raw.select(*keep)))
+    return with_analysis_columns(impute_exact_median(raw.select(*keep), imputed))
 
 
 def impute_exact_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +208,7 @@ def gender_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The spellings become columns, so their distinct values are read first.
     """
-    frame = analysis_frame(spark, data_dir)
+    frame = analysis_frame(spark, data_dir, imputed=())
     return dummy_columns(frame, "gender", keep=[ID_COLUMN, "gender"])
 
 
@@ -229,7 +238,7 @@ def dummy_columns(df: DataFrame, column: str, keep=()) -> DataFrame:
 
 def study_hours_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate, mean score and median study time per study-hours band."""
-    frame = analysis_frame(spark, data_dir)
+    frame = analysis_frame(spark, data_dir, imputed=())
     out = band_table(
         spark,
         frame,
@@ -243,7 +252,7 @@ def study_hours_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate and mean scores per attendance quintile band (repeated cut points merge)."""
-    frame = analysis_frame(spark, data_dir)
+    frame = analysis_frame(spark, data_dir, imputed=())
     measures = {
         "min_attendance": F.round(F.min("attendance_rate"), 3),
         "max_attendance": F.round(F.max("attendance_rate"), 3),
@@ -259,7 +268,7 @@ def attendance_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sleep_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress, mean score and pass rate per sleep band."""
-    frame = analysis_frame(spark, data_dir)
+    frame = analysis_frame(spark, data_dir, imputed=("sleep_hours", "stress_level"))
     out = band_table(
         spark,
         frame,
@@ -277,7 +286,7 @@ def sleep_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motivation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate, mean score, study hours and stress per motivation band."""
-    frame = analysis_frame(spark, data_dir)
+    frame = analysis_frame(spark, data_dir, imputed=("stress_level",))
     out = band_table(
         spark,
         frame,
@@ -309,12 +318,12 @@ def tutoring_comparison_of(spark: SparkSession, frame: DataFrame) -> DataFrame:
 
 def tutoring_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Untutored versus tutored: size, pass rate, mean scores, motivation and study hours."""
-    return tutoring_comparison_of(spark, analysis_frame(spark, data_dir))
+    return tutoring_comparison_of(spark, analysis_frame(spark, data_dir, imputed=()))
 
 
 def tutoring_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row percentages of each label spelling within the untutored and tutored groups."""
-    frame = analysis_frame(spark, data_dir)
+    frame = analysis_frame(spark, data_dir, imputed=())
     rows = frame.where(F.col("private_tutoring").isNotNull() & F.col("pass_fail").isNotNull()).select(
         _tutoring_group().alias("tutoring_group"), "pass_fail"
     )
@@ -435,7 +444,8 @@ def _raw_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences, whiskers and outlier counts of each double field as stored."""
-    out = box_stats(_raw_long(spark, data_dir), ["column_name"])
+    found = box_stats(_raw_long(spark, data_dir), ["column_name"])
+    out = every_column(found, DOUBLE_COLUMNS, ["n", "outliers"])
     return out.select(
         "column_name", "n", "q1", "median", "q3", "iqr", "low_fence", "high_fence",
         "lower_whisker", "upper_whisker", "outliers",
@@ -444,7 +454,7 @@ def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value beyond its column's box-plot fences, with its side."""
-    long = _raw_long(spark, data_dir).persist()
+    long = _raw_long(spark, data_dir)
     fences = box_stats(long, ["column_name"])
     return outlier_values(long, fences, ["column_name"], keep=[ID_COLUMN])
 
@@ -459,7 +469,7 @@ def box_stats_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_hours_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histogram of study hours in 35 shared bins per label spelling."""
-    return histogram(analysis_frame(spark, data_dir), "daily_study_hours", "pass_fail", 35)
+    return histogram(analysis_frame(spark, data_dir, imputed=()), "daily_study_hours", "pass_fail", 35)
 
 
 def score_histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,12 +492,12 @@ def score_histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_hours_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of study hours per label on a 200-point grid."""
-    return kernel_density(analysis_frame(spark, data_dir), "daily_study_hours", "pass_fail", 200)
+    return kernel_density(analysis_frame(spark, data_dir, imputed=()), "daily_study_hours", "pass_fail", 200)
 
 
 def trend_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares lines of the mean score on attendance, stress and motivation."""
-    return trend_lines(analysis_frame(spark, data_dir), "avg_score", TREND_X)
+    return trend_lines(analysis_frame(spark, data_dir, imputed=("stress_level",)), "avg_score", TREND_X)
 
 
 def sample_students(spark: SparkSession, data_dir: str, n: int = 6000, seed: int = 42) -> DataFrame:

@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from cohort_analytics.functions.binning import open_ended_label
 from cohort_analytics.functions.labels import normalized_label
 from cohort_analytics.operators.cleaning import (
-    approx_median_stat,
     clamp_ranges,
     dedup_business,
-    fill_from_groups,
+    fill_group_medians,
     rescale_percent,
 )
 from cohort_analytics.schema import AUDIT_COLUMNS, CLAMP_RANGES, ID_COLUMN, LABEL_COLUMN, RECORD_COLUMNS, SCORE_COLUMNS
@@ -66,10 +65,9 @@ def fill_microbatch(base: DataFrame, processed_at: dt.datetime | None = None) ->
     from ``base``; persist it when the batch is used more than once.
     """
     stamp = F.lit(processed_at) if processed_at else F.current_timestamp()
-    out = fill_from_groups(base, "family_income", "parental_education_level", approx_median_stat, base=base)
-    out = fill_from_groups(out, "sleep_hours", "age", approx_median_stat, base=base)
     band = motivation_band(F.col("motivation_score"))
-    out = fill_from_groups(out, "stress_level", band, approx_median_stat, base=base)
+    keys = {"family_income": "parental_education_level", "sleep_hours": "age", "stress_level": band}
+    out = fill_group_medians(base, keys, discrete=True)
     return out.withColumn("source_generated_at", stamp.cast("timestamp")).select(*CLEAN_COLUMNS)
 
 
@@ -80,7 +78,7 @@ def clean_microbatch(decoded: DataFrame, processed_at: dt.datetime | None = None
     attendance above 1 is read as a percentage; attendance, sleep and scores
     are clamped. Income is filled by parental education, sleep by age and
     stress by motivation band (NULL motivation is its own band), each with
-    the group's approximate median and then the median of the partly filled
+    the group's median (the lower middle value) and then the median of the partly filled
     column. ``source_generated_at`` is the batch's processing time.
     """
     return fill_microbatch(prepare_microbatch(decoded), processed_at)

@@ -16,10 +16,12 @@ from cohort_analytics.operators.cleaning import (
     exact_median_stat,
     fill_from_groups,
     fill_group_means,
+    fill_group_medians,
     keep_earliest_audit,
     mean_stat,
 )
 from cohort_analytics.operators.distributions import correlation_matrix, correlations_with, seeded_sample
+from cohort_analytics.operators.profiling import describe_numeric, describe_text
 from cohort_analytics.operators.quantiles import cumulative_counts, exact_quantiles, global_row_number
 from cohort_analytics.plans.notebook import dummy_columns
 from cohort_analytics.schema import CLAMP_RANGES
@@ -265,3 +267,40 @@ def test_indicator_names_differ_without_case(spark, scratch):
     dummy_columns(df, "gender", keep=["id"]).write.parquet(f"{scratch}/dummies")
     rows = spark.read.parquet(f"{scratch}/dummies").collect()
     assert len(rows) == 5 and all(sum(row[1:]) == 1 for row in rows)
+
+
+@pytest.mark.parametrize("discrete", [False, True])
+def test_fill_group_medians_against_brute_force(spark, discrete):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        v = None if i % 9 == 0 else float("nan") if i % 50 == 0 else float(np.round(rng.normal(0, 40), 1))
+        rows.append((i, None if i % 31 == 0 else int(i % 4), v, None if i % 4 == 3 or i % 7 == 0 else float(i % 13)))
+    df = spark.createDataFrame(rows, "id int, k int, v double, w double")
+    got = {r["id"]: (r["v"], r["w"]) for r in fill_group_medians(df, {"v": "k", "w": F.col("k") * 10}, discrete).collect()}
+
+    def median(values):
+        return sorted(values)[(len(values) - 1) // 2] if discrete else float(np.median(values))
+
+    for column, at in ((2, 0), (3, 1)):
+        known = {r[0]: r[column] for r in rows if r[column] is not None and not np.isnan(r[column])}
+        groups = {}
+        for r in rows:
+            if r[0] in known and r[1] is not None:
+                groups.setdefault(r[1], []).append(known[r[0]])
+        filled = known | {r[0]: median(groups[r[1]]) for r in rows if r[0] not in known and r[1] in groups}
+        rest = median(list(filled.values()))
+        assert {i: v[at] for i, v in got.items()} == pytest.approx({r[0]: filled.get(r[0], rest) for r in rows})
+
+
+def test_fill_group_medians_of_empty_and_valueless_columns(spark):
+    df = spark.createDataFrame([("a", None), (None, None)], "k string, v double")
+    assert [r["v"] for r in fill_group_medians(df, {"v": "k"}).collect()] == [None, None]
+    assert fill_group_medians(df.limit(0), {"v": "k"}).collect() == []
+
+
+def test_summaries_keep_columns_without_values(spark):
+    df = spark.createDataFrame([(1.0, None, None), (3.0, None, None)], "a double, b double, t string")
+    numbers = {r["column_name"]: (r["n"], r["q50"]) for r in describe_numeric(df, ["a", "b"]).collect()}
+    assert numbers == {"a": (2, 2.0), "b": (0, None)}
+    assert [tuple(r) for r in describe_text(df, ["t"]).collect()] == [("t", 0, 0, None, None)]
