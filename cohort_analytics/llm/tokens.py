@@ -74,6 +74,8 @@ class WordIds(dict):
         A null text has no ids.
         """
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # A cast slice keeps its first offset, which ascii_lower misreads. Joining arrays makes offsets start at 0.
+        texts = pa.concat_arrays([texts, texts[:0]])
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(texts):
