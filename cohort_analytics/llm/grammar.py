@@ -10,7 +10,7 @@ import numpy as np
 LEAST_COUNT = 4
 LEAST_SAVED = 0.01
 #: Pairs are counted in a table of 2**TABLE_BITS places. Where two pairs meet, one waits for the next round's table.
-TABLE_BITS = 20
+TABLE_BITS = 18
 SPREADS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
