@@ -1,8 +1,8 @@
 """Early-warning model jobs: train and select, explain, save, score and check.
 
 Training reads the clean zone through :func:`clean_for_training`. The
-selected model is saved under the shared folder, keyed by the data it was
-trained on, so scoring jobs reuse it instead of training again.
+selected model is saved under the shared folder, keyed by the rows it was
+trained on. Scoring itself only loads a model; the jobs train first if none fits.
 """
 
 from __future__ import annotations
@@ -134,15 +134,21 @@ def train_early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The latest model trained on this data folder; trains one when none is saved."""
+    """The latest model trained on the folder's present clean zone; an error when none is saved."""
     root = model_root(spark, data_dir)
     path = latest_model_path(spark, root)
     if path is None:
-        train_early_warning_model(spark, data_dir).collect()
-        path = latest_model_path(spark, root)
+        raise FileNotFoundError(f"no model for the present rows of {data_dir}; run train_early_warning_model first")
     return PipelineModel.load(path)
 
 
+def current_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved model, after a training run if the clean zone has changed since the last one."""
+    if latest_model_path(spark, model_root(spark, data_dir)) is None:
+        train_early_warning_model(spark, data_dir)
+    return saved_model(spark, data_dir)
+
+
 def model_labels(model: PipelineModel) -> list[str]:
     return list(model.stages[-1].getLabels())
 
@@ -161,11 +167,11 @@ def score(model: PipelineModel, df: DataFrame, threshold: float = 50.0, display:
 
 
 def predict_pass_fail(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    """Predictor job: score every new-cohort student with the saved model."""
+    """Predictor job: bring the model up to date, then score every new-cohort student with it."""
     cohort = read_table(spark, data_dir, "new_cohort")
     if limit is not None and limit > 0:
         cohort = cohort.limit(limit)
-    scored = score(saved_model(spark, data_dir), cohort)
+    scored = score(current_model(spark, data_dir), cohort)
     return scored.select(ID_COLUMN, PREDICTED_TEXT, "pass_probability", "actual_pass_fail")
 
 
@@ -176,7 +182,7 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_zone_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictor's default run over the clean zone (an in-sample figure)."""
-    scored = score(saved_model(spark, data_dir), read_table(spark, data_dir, "clean_records"))
+    scored = score(current_model(spark, data_dir), read_table(spark, data_dir, "clean_records"))
     return correct_share(scored, "actual_pass_fail", PREDICTED_TEXT)
 
 
@@ -208,7 +214,7 @@ def _is_preprocessing(stage) -> bool:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 slots of the saved model by importance when it is a tree or forest."""
-    model = saved_model(spark, data_dir)
+    model = current_model(spark, data_dir)
     clf_model = PipelineModel(stages=[s for s in model.stages if not _is_preprocessing(s)])
     names = _slot_names_of(model, labelled_rows(spark, data_dir))
     return spark.createDataFrame(importances(clf_model, names), IMPORTANCE_SCHEMA)

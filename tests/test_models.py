@@ -13,7 +13,7 @@ from cohort_analytics.ml.training import (
     save_model,
     train_and_select,
 )
-from cohort_analytics.plans.early_warning import labelled_rows, score, train_test_split
+from cohort_analytics.plans.early_warning import labelled_rows, model_root, saved_model, score, train_test_split
 from cohort_analytics.sources.tables import read_table
 
 
@@ -81,3 +81,17 @@ def test_trainer_uses_the_reported_split(spark, small_dir):
         assert reported == {"train": prepared.train.count(), "test": prepared.test.count()}
     finally:
         prepared.release()
+
+
+def test_scoring_needs_a_model_of_the_present_rows(spark, small_dir, selection, scratch):
+    folder = f"{scratch}/own-zone"
+    rows = read_table(spark, small_dir, "clean_records")
+    rows.write.parquet(f"{folder}/clean_records.parquet")
+    with pytest.raises(FileNotFoundError):
+        saved_model(spark, folder)
+    save_model(selection.full_model(), model_root(spark, folder))
+    assert saved_model(spark, folder).stages
+    changed = rows.withColumn("math_score", F.lit(1.0))
+    changed.write.mode("overwrite").parquet(f"{folder}/clean_records.parquet")
+    with pytest.raises(FileNotFoundError):
+        saved_model(spark, folder)
