@@ -9,6 +9,7 @@ from the raw export as stored where a table describes raw data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -236,9 +237,9 @@ def dummy_columns(df: DataFrame, column: str, keep=()) -> DataFrame:
 
 # Cohort tables.
 
-def study_hours_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_hours_bands(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Pass rate, mean score and median study time per study-hours band."""
-    frame = analysis_frame(spark, data_dir, imputed=())
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=())
     out = band_table(
         spark,
         frame,
@@ -250,9 +251,9 @@ def study_hours_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("band_index", "band", "n", "pass_rate_pct", "avg_score", "median_study_hours")
 
 
-def attendance_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_quintiles(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Pass rate and mean scores per attendance quintile band (repeated cut points merge)."""
-    frame = analysis_frame(spark, data_dir, imputed=())
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=())
     measures = {
         "min_attendance": F.round(F.min("attendance_rate"), 3),
         "max_attendance": F.round(F.max("attendance_rate"), 3),
@@ -266,9 +267,9 @@ def attendance_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sleep_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_bands(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Stress, mean score and pass rate per sleep band."""
-    frame = analysis_frame(spark, data_dir, imputed=("sleep_hours", "stress_level"))
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=("sleep_hours", "stress_level"))
     out = band_table(
         spark,
         frame,
@@ -284,9 +285,9 @@ def sleep_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("band_index", "band", "n", "stress_mean", "stress_median", "avg_score", "pass_rate_pct")
 
 
-def motivation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def motivation_bands(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Pass rate, mean score, study hours and stress per motivation band."""
-    frame = analysis_frame(spark, data_dir, imputed=("stress_level",))
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=("stress_level",))
     out = band_table(
         spark,
         frame,
@@ -316,14 +317,15 @@ def tutoring_comparison_of(spark: SparkSession, frame: DataFrame) -> DataFrame:
     return group_table(spark, frame, _tutoring_group(), TUTORING_GROUPS, measures, "group_index", "tutoring_group")
 
 
-def tutoring_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def tutoring_comparison(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Untutored versus tutored: size, pass rate, mean scores, motivation and study hours."""
-    return tutoring_comparison_of(spark, analysis_frame(spark, data_dir, imputed=()))
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=())
+    return tutoring_comparison_of(spark, frame)
 
 
-def tutoring_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def tutoring_outcome_crosstab(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Row percentages of each label spelling within the untutored and tutored groups."""
-    frame = analysis_frame(spark, data_dir, imputed=())
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=())
     rows = frame.where(F.col("private_tutoring").isNotNull() & F.col("pass_fail").isNotNull()).select(
         _tutoring_group().alias("tutoring_group"), "pass_fail"
     )
@@ -354,9 +356,10 @@ def _measures_long(frame: DataFrame, ids=("pass_fail",)) -> DataFrame:
     return long_values(frame, GROUP_MEASURES, list(ids), name="measure")
 
 
-def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_profile(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Mean, interpolated median and std of twelve measures per label spelling."""
-    frame = analysis_frame(spark, data_dir).where(F.col("pass_fail").isNotNull())
+    frame = frame if frame is not None else analysis_frame(spark, data_dir)
+    frame = frame.where(F.col("pass_fail").isNotNull())
     long = _measures_long(frame)
     moments = long.groupBy("pass_fail", "measure").agg(
         F.round(F.avg("value"), 2).alias("mean"), F.round(F.stddev_samp("value"), 2).alias("std")
@@ -379,9 +382,10 @@ def _class_means(frame: DataFrame) -> DataFrame:
     )
 
 
-def group_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_mean_diff(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Pass and Fail means per measure, their difference and relative difference."""
-    means = _class_means(analysis_frame(spark, data_dir))
+    frame = frame if frame is not None else analysis_frame(spark, data_dir)
+    means = _class_means(frame)
     diff = F.col("pass_mean") - F.col("fail_mean")
     pct = F.when((F.col("fail_mean") != 0), diff / F.abs(F.col("fail_mean")) * 100.0)
     # Twelve rows, one per measure: a global window is cheap here.
@@ -396,9 +400,10 @@ def group_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standardized_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardized_mean_diff(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """(Pass mean - Fail mean) / whole-table std per measure, with its direction."""
-    means = _class_means(analysis_frame(spark, data_dir))
+    frame = frame if frame is not None else analysis_frame(spark, data_dir)
+    means = _class_means(frame)
     smd = F.when(F.col("sd") != 0, (F.col("pass_mean") - F.col("fail_mean")) / F.col("sd"))
     w = Window.orderBy(F.col("smd").asc_nulls_last(), F.col("measure"))
     return means.withColumn("smd", smd).select(
@@ -411,9 +416,10 @@ def standardized_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Correlations.
 
-def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix_job(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Pearson r of every ordered pair of behaviour measures, scores and outcome."""
-    return correlation_matrix(analysis_frame(spark, data_dir), CORRELATION_COLUMNS, 3)
+    frame = frame if frame is not None else analysis_frame(spark, data_dir)
+    return correlation_matrix(frame, CORRELATION_COLUMNS, 3)
 
 
 def _target_correlations(frame: DataFrame) -> DataFrame:
@@ -424,14 +430,16 @@ def _target_correlations(frame: DataFrame) -> DataFrame:
     return plain.unionByName(dummies)
 
 
-def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_correlation(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Correlation of each feature with the numeric outcome, strongest first."""
-    return ranked_correlations(_target_correlations(analysis_frame(spark, data_dir)))
+    frame = frame if frame is not None else analysis_frame(spark, data_dir)
+    return ranked_correlations(_target_correlations(frame))
 
 
-def early_warning_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_warning_correlation(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Target correlations of features known before exams (no scores, no mean score)."""
-    corr = _target_correlations(analysis_frame(spark, data_dir))
+    frame = frame if frame is not None else analysis_frame(spark, data_dir)
+    corr = _target_correlations(frame)
     return ranked_correlations(corr.where(~F.col("feature").isin(*SCORE_MEANS)))
 
 
@@ -459,17 +467,19 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlier_values(long, fences, ["column_name"], keep=[ID_COLUMN])
 
 
-def box_stats_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats_by_group(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Box-plot statistics of eight behaviour measures per label spelling."""
-    frame = analysis_frame(spark, data_dir).where(F.col("pass_fail").isNotNull())
+    frame = frame if frame is not None else analysis_frame(spark, data_dir)
+    frame = frame.where(F.col("pass_fail").isNotNull())
     long = long_values(frame, BOX_MEASURES, ["pass_fail"], name="measure")
     out = box_stats(long, ["pass_fail", "measure"])
     return out.select("pass_fail", "measure", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
 
 
-def study_hours_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_hours_histogram(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Density histogram of study hours in 35 shared bins per label spelling."""
-    return histogram(analysis_frame(spark, data_dir, imputed=()), "daily_study_hours", "pass_fail", 35)
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=())
+    return histogram(frame, "daily_study_hours", "pass_fail", 35)
 
 
 def score_histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,14 +500,16 @@ def score_histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def study_hours_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_hours_density(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Gaussian kernel density of study hours per label on a 200-point grid."""
-    return kernel_density(analysis_frame(spark, data_dir, imputed=()), "daily_study_hours", "pass_fail", 200)
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=())
+    return kernel_density(frame, "daily_study_hours", "pass_fail", 200)
 
 
-def trend_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_lines_job(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> DataFrame:
     """Least-squares lines of the mean score on attendance, stress and motivation."""
-    return trend_lines(analysis_frame(spark, data_dir, imputed=("stress_level",)), "avg_score", TREND_X)
+    frame = frame if frame is not None else analysis_frame(spark, data_dir, imputed=("stress_level",))
+    return trend_lines(frame, "avg_score", TREND_X)
 
 
 def sample_students(spark: SparkSession, data_dir: str, n: int = 6000, seed: int = 42) -> DataFrame:
@@ -506,32 +518,48 @@ def sample_students(spark: SparkSession, data_dir: str, n: int = 6000, seed: int
     return seeded_sample(frame, n, seed, ROW_KEY).drop(ROW_KEY)
 
 
+#: The tables of the exploration that read the analysis frame, each by its own job.
+FRAME_TABLES = {
+    "study_hours_bands": study_hours_bands,
+    "attendance_quintiles": attendance_quintiles,
+    "sleep_bands": sleep_bands,
+    "motivation_bands": motivation_bands,
+    "tutoring_comparison": tutoring_comparison,
+    "tutoring_outcome_crosstab": tutoring_outcome_crosstab,
+    "group_profile": group_profile,
+    "group_mean_diff": group_mean_diff,
+    "standardized_mean_diff": standardized_mean_diff,
+    "correlation_matrix": correlation_matrix_job,
+    "target_correlation": target_correlation,
+    "early_warning_correlation": early_warning_correlation,
+    "box_stats_by_group": box_stats_by_group,
+    "histogram": study_hours_histogram,
+    "density": study_hours_density,
+    "trend_lines": trend_lines_job,
+}
+#: Those that describe the raw export.
+RAW_TABLES = {
+    "table_profile": table_profile_job,
+    "duplicate_count": duplicate_count_job,
+    "null_counts": null_counts_job,
+    "describe_categorical": describe_categorical_job,
+    "box_stats": box_stats_job,
+}
+
+
 def explore_student_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole notebook analysis as one table of (analysis, row JSON).
+    """All summary tables of the exploration as one table of (analysis, row JSON).
 
-    The analysis frame is built once and persisted; every cohort,
-    comparison, correlation and distribution table is derived from it.
+    Lists of single students (samples, outliers) stay jobs of their own. The
+    analysis frame is built once and persisted; every cohort, comparison,
+    correlation and distribution table is derived from it.
     """
     frame = analysis_frame(spark, data_dir).persist()
-    frame_spark = frame.sparkSession
-    tables = {
-        "study_hours_bands": band_table(
-            frame_spark, frame, "daily_study_hours", STUDY_HOURS_BANDS,
-            {"pass_rate_pct": _pct("target_encoded"), "avg_score": F.round(F.avg("avg_score"), 2)},
-            {"median_study_hours": ("daily_study_hours", None)},
-        ),
-        "tutoring_comparison": tutoring_comparison_of(frame_spark, frame),
-        "correlation_matrix": correlation_matrix(frame, CORRELATION_COLUMNS, 3),
-        "target_correlation": ranked_correlations(_target_correlations(frame)),
-        "trend_lines": trend_lines(frame, "avg_score", TREND_X),
-        "describe_numeric": describe_numeric(frame, DOUBLE_COLUMNS),
-        "histogram": histogram(frame, "daily_study_hours", "pass_fail", 35),
-    }
+    tables = {name: job(spark, data_dir) for name, job in RAW_TABLES.items()}
+    tables["describe_numeric"] = describe_numeric(frame, DOUBLE_COLUMNS)
+    tables |= {name: job(spark, data_dir, frame) for name, job in FRAME_TABLES.items()}
     parts = [
         t.select(F.lit(name).alias("analysis"), F.to_json(F.struct(*[F.col(c) for c in t.columns])).alias("row_json"))
         for name, t in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
