@@ -1,4 +1,4 @@
-"""Licence notices in documents, found by diagonal voting of word pairs."""
+"""Licence notices in documents, found by diagonal voting of word pairs and verified by the words that tell them apart."""
 
 from __future__ import annotations
 
@@ -16,6 +16,16 @@ COMMON = set("a and any by for from in is of on or that the this to under with".
 #: Words that may be missing from a notice or stand in it besides; diagonals this close are one notice.
 SLACK = 4
 COVERAGE = 0.7
+#: Words that make another licence of the same wording, in their different spellings.
+TRAITS = {
+    "lesser": "lesser",
+    "affero": "affero",
+    **dict.fromkeys(("nc", "noncommercial", "commercial"), "nc"),
+    **dict.fromkeys(("sa", "sharealike", "alike"), "sa"),
+    **dict.fromkeys(("nd", "noderivatives", "noderivs", "derivatives"), "nd"),
+}
+#: Parts of version numbers, which may follow a v.
+NUMBERS = {f"{v}{digit}": str(digit) for v in ("", "v") for digit in range(10)}
 
 
 class Notice(NamedTuple):
@@ -35,7 +45,8 @@ NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Notice("gpl-3.0", "licensed under the gnu general public license version 3"),
-    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
+    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+           "general public license"),
     Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
     Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
@@ -64,6 +75,38 @@ def _index(spark: SparkSession, notices: Iterable[Notice]) -> DataFrame:
     return spark.createDataFrame(rows, schema).withColumn("pair_hash", F.xxhash64("pair"))
 
 
+def _telling(words: Column) -> Column:
+    """The places and common spellings of the words that tell licences apart."""
+    spelling = F.create_map(*(F.lit(x) for pair in (TRAITS | NUMBERS).items() for x in pair))
+    mark = lambda word, at: F.when(word.isin(*TRAITS, *NUMBERS), F.struct(at.alias("at"), word.alias("word")))
+    marks = F.filter(F.transform(words, mark), lambda x: x.isNotNull())
+    return F.transform(marks, lambda x: F.struct(x["at"].alias("at"), spelling[x["word"]].alias("word")))
+
+
+def _terms(spark: SparkSession, notices: Iterable[Notice]) -> DataFrame:
+    """The number of words, the traits and the version of each notice."""
+    rows = []
+    for number, notice in enumerate(notices):
+        words = notice.words.split()
+        traits = sorted({TRAITS[word] for word in words if word in TRAITS})
+        rows.append((number, len(words), traits, [NUMBERS[word] for word in words if word in NUMBERS]))
+    return spark.createDataFrame(rows, "notice int, size int, traits array<string>, version array<string>")
+
+
+def _agrees() -> Column:
+    """Whether the telling words from ``first`` up to ``last`` and the notice's length are those of the notice.
+
+    Both need the same traits. A notice with a version needs its main number, and no other minor number.
+    """
+    inside = F.filter("marks", lambda x: (x["at"] >= F.col("first")) & (x["at"] < F.col("last") + F.col("size")))
+    words = F.transform(inside, lambda x: x["word"])
+    traits = F.array_sort(F.array_distinct(F.filter(words, lambda word: word.rlike("[a-z]"))))
+    numbers = F.filter(words, lambda word: word.rlike("[0-9]"))
+    main = F.coalesce(F.get(numbers, F.lit(0)) == F.get("version", F.lit(0)), F.lit(False))
+    minor = F.coalesce(F.get(numbers, F.lit(1)) == F.get("version", F.lit(1)), F.lit(True))
+    return (traits == F.col("traits")) & ((F.size("version") == 0) | (main & minor))
+
+
 def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice] = NOTICES) -> DataFrame:
     """The notices found: key, content (a hash of the text), label, exact, first word, and score (share of its votes).
 
@@ -71,8 +114,11 @@ def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice]
     notice would start. For inexact notices, neighbouring diagonals are merged, which allows
     for added and missing words, and the share of distinct votes must reach COVERAGE. An exact
     notice needs every vote on one diagonal. Pairs are joined by hash and compared as text.
+    Then the words of each inexact span are compared with the notice: its version and the words
+    that make another licence, such as "lesser" or "noncommercial", must agree.
     Rows that repeat key and text count once.
     """
+    notices = tuple(notices)
     words = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), words_of(text).alias("words"))
     following = F.slice("words", F.lit(2), F.size("words"))
     pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))
@@ -81,7 +127,7 @@ def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice]
     voted = placed.withColumn("pair_hash", F.xxhash64("pair")).join(index, ["pair_hash", "pair"])
     group = ["key", "content", "notice"]
     diagonals = voted.groupBy(*group, "label", "exact", "votes", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.bit_or("vote").alias("seen")
+        F.bit_or("vote").alias("seen"), F.min("at").alias("from"), F.max("at").alias("to")
     )
     order = Window.partitionBy(*group).orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -1_000_000).over(order) > SLACK)
@@ -89,12 +135,23 @@ def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice]
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("run", F.sum("apart").over(order))
         .groupBy(*group, "label", "exact", "votes", "run")
-        .agg(F.min("start").alias("start"), F.bit_or("seen").alias("seen"))
+        .agg(
+            F.min("start").alias("start"),
+            F.bit_or("seen").alias("seen"),
+            F.min_by("start", "from").alias("first"),
+            F.max_by("start", "to").alias("last"),
+        )
     )
     score = F.bit_count("seen") / F.col("votes")
     found = merged.withColumn("score", score).where(F.when(F.col("exact"), score == 1).otherwise(score >= COVERAGE))
+    found = found.join(F.broadcast(_terms(docs.sparkSession, notices)), "notice")
+    # Only the telling words travel to the spans, not the texts.
+    marked = words.select(F.col("key").alias("of"), F.col("content").alias("text"), _telling(F.col("words")).alias("marks"))
+    same = found["key"].eqNullSafe(marked["of"]) & (found["content"] == marked["text"])
+    verified = found.join(marked, same).where(F.col("exact") | _agrees())
     start = F.greatest("start", F.lit(0)).alias("start")
-    return found.select(F.col("key").alias(key), "content", "label", "exact", start, "score")
+    single = verified.dropDuplicates(["key", "content", "notice", "run"])
+    return single.select(F.col("key").alias(key), "content", "label", "exact", start, "score")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
