@@ -41,7 +41,12 @@ NOTICES = (
     Notice("gpl", "general public license", exact=True),
     Notice("reserved", "all rights reserved", exact=True),
     Notice("apache-2.0", "licensed under the apache license version 2 0"),
+    Notice("apache-2.0", "licensed under the apache license 2 0"),
     Notice("mit", "released under the mit license"),
+    Notice("mit", "licensed under the mit license"),
+    Notice("mit", "distributed under the mit license"),
+    Notice("mit", "available under the mit license"),
+    Notice("mit", "licensed under mit"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Notice("gpl-3.0", "licensed under the gnu general public license version 3"),
@@ -116,7 +121,7 @@ def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice]
     notice needs every vote on one diagonal. Pairs are joined by hash and compared as text.
     Then the words of each inexact span are compared with the notice: its version and the words
     that make another licence, such as "lesser" or "noncommercial", must agree.
-    Rows that repeat key and text count once.
+    Rows that repeat key and text count once, and so do wordings of one licence that start at the same word.
     """
     notices = tuple(notices)
     words = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), words_of(text).alias("words"))
@@ -150,8 +155,7 @@ def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice]
     same = found["key"].eqNullSafe(marked["of"]) & (found["content"] == marked["text"])
     verified = found.join(marked, same).where(F.col("exact") | _agrees())
     start = F.greatest("start", F.lit(0)).alias("start")
-    single = verified.dropDuplicates(["key", "content", "notice", "run"])
-    return single.select(F.col("key").alias(key), "content", "label", "exact", start, "score")
+    return verified.groupBy(F.col("key").alias(key), "content", "label", "exact", start).agg(F.max("score").alias("score"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
