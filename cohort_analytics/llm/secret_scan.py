@@ -20,6 +20,14 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+#: A private key up to its END line. Without one, the lines of base64 that follow, after headers such as DEK-Info.
+#: Line breaks may be written as \\n, as in JSON. Of the key's lines only the last one may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:\s*+[A-Z][A-Za-z-]*+:\x20[^\r\n]*+)*+(?:(?:[\s\"'>]|\\[rn])++[A-Za-z0-9+/]{16,}+={0,2})++"
+    r"(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+[A-Za-z0-9+/]{1,15}+={0,2}(?=[\x20\t\"',]*+(?:[\r\n\\]|\z)))?)?"
+)
 RULES = (
     Rule(
         "assign",
@@ -29,11 +37,11 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    # Tokens with a provider's prefix, signed web tokens, and the first line of a private key.
+    # Tokens with a provider's prefix, signed web tokens, and private keys.
     Rule(
         "issued",
         r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]+"
-        r"|-----BEGIN [A-Z ]*PRIVATE KEY-----",
+        rf"|{PRIVATE_KEY}",
     ),
 )
 MASK = "[SECRET]"
