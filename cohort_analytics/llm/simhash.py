@@ -91,6 +91,15 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     return pairs.where(near).union(crowded).distinct()
 
 
+def _group_prints(smallest: DataFrame) -> DataFrame:
+    """The columns print and low of distinct fingerprints, with the smallest fingerprint that links reach as ``group``."""
+    tied = smallest_reachable(close_fingerprints(smallest.select("print")))
+    grouped = smallest.join(tied, smallest["print"] == tied["node"], "left").select(
+        "print", "low", F.coalesce("smallest", "print").alias("group")
+    )
+    return durable(grouped)
+
+
 def link_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per document: key, fingerprint as 16 hex digits, and component_id.
 
@@ -99,12 +108,7 @@ def link_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
     keys keep their rows. A null key is never the smallest unless all keys of a component are null.
     """
     printed = durable(docs.select(F.col(key).alias("key"), fingerprint(F.col(text)).alias("print")))
-    smallest = printed.groupBy("print").agg(F.min("key").alias("low"))
-    tied = smallest_reachable(close_fingerprints(smallest.select("print")))
-    grouped = smallest.join(tied, smallest["print"] == tied["node"], "left").select(
-        "print", "low", F.coalesce("smallest", "print").alias("group")
-    )
-    grouped = durable(grouped)
+    grouped = _group_prints(printed.groupBy("print").agg(F.min("key").alias("low")))
     lowest = grouped.groupBy("group").agg(F.min("low").alias("component_id"))
     components = grouped.join(lowest, "group").select("print", "component_id")
     return printed.join(components, "print").select(
@@ -115,13 +119,18 @@ def link_near_duplicates(docs: DataFrame, key: str, text: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The documents without near copies: of every component, the row with the smallest key stays, with all its columns.
 
-    Of rows that repeat both key and text, one stays. Rows without a key are only compared with
-    each other, for equal texts.
+    Keys may repeat: a row goes only if a copy of its own text stays. Of a component's texts under
+    the smallest key, and of rows that repeat both key and text, one stays. Rows without a key are
+    only compared with each other, for equal texts.
     """
-    linked = link_near_duplicates(docs, key, text)
-    dropped = linked.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    kept = docs.join(dropped, key, "left_anti").withColumn("_text", F.xxhash64(text))
-    return kept.dropDuplicates([key, "_text"]).select(docs.columns)
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("content"))
+    printed = durable(docs.where(F.col(key).isNotNull()).select(row.alias("row"), fingerprint(F.col(text)).alias("print")))
+    grouped = _group_prints(printed.groupBy("print").agg(F.min("row").alias("low")))
+    first = grouped.groupBy("group").agg(F.min("low").alias("row")).select(F.col("row.key").alias(key), "row.content")
+    hashed = docs.withColumn("content_", F.xxhash64(text))
+    kept = hashed.join(first.withColumnRenamed("content", "content_"), [key, "content_"], "left_semi")
+    kept = kept.unionByName(hashed.where(F.col(key).isNull()))
+    return kept.dropDuplicates([key, "content_"]).select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
