@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -35,9 +35,11 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: A stretch that both tokenizers encode by itself: white space, what follows it, and on to the next
 #: space, tab or line feed that ends a word. Rarer white space may merge with its neighbours.
 STRETCH = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S*)*|\s+")
-#: Stretches whose alignment a worker keeps; longer ones are encoded anew each time.
+#: Stretches whose alignment a worker keeps; longer ones are encoded anew for each set of texts.
 CACHED_STRETCHES = 250_000
 LONGEST_CACHED = 64
+#: Characters of the texts that are aligned together, or one longer text.
+TEXT_LETTERS = 1 << 20
 #: Links and documents of a run; one longer document makes a longer run.
 RUN_LINKS = 4_000_000
 RUN_DOCUMENTS = 1 << 20
@@ -59,65 +61,89 @@ NOTHING = Aligned(0, 0, 0, b"", b"")
 
 
 class Aligner(dict):
-    """Alignments by stretch, filled as stretches are met."""
+    """Alignments by stretch. The stretches that a few texts bring in are encoded and aligned together."""
 
     def __init__(self, byte_path: str, piece_path: str):
         super().__init__()
+        # Spark runs one task on each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.first = Tokenizer.from_file(byte_path)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_file=piece_path)
+        self.space = self.second.piece_to_id("▁")
         of_symbol = {symbol: byte for byte, symbol in _byte_symbols().items()}
         vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = {i: bytes(map(of_symbol.__getitem__, token)) for token, i in vocabulary.items()}
+        self.first_bytes = [b""] * self.first.get_vocab_size()
+        for token, i in vocabulary.items():
+            self.first_bytes[i] = bytes(map(of_symbol.__getitem__, token))
         pieces = (self.second.id_to_piece(i) for i in range(self.second.get_piece_size()))
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.sizes = [np.fromiter(map(len, side), np.int64) for side in (self.first_bytes, self.second_bytes)]
 
-    def __missing__(self, stretch: str) -> Aligned:
-        found = self.align(stretch)
-        if len(stretch) <= LONGEST_CACHED:
-            if len(self) >= CACHED_STRETCHES:
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def align(self, stretch: str) -> Aligned:
-        """Encodes a stretch of white space and text with both vocabularies and links the tokens that share bytes."""
-        a = self.first.encode(stretch, add_special_tokens=False).ids
+    def encode(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """The ids of each stretch on both sides; none where a side's bytes differ from the stretch."""
+        first = [found.ids for found in self.first.encode_batch_fast(stretches, add_special_tokens=False)]
         # The second vocabulary puts a space of its own in front.
-        spaced = stretch.startswith(" ")
-        b = self.second.encode(stretch[1:] if spaced else stretch)
-        if spaced and len(stretch) == 1:
-            b = [self.second.piece_to_id("▁")]
-        if not spaced:
-            b = b[1:]
-        whole = stretch.encode()
-        sides = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if any(b"".join(side) != whole for side in sides):
-            return NOTHING
-        ends_a, ends_b = (np.cumsum([len(token) for token in side]) for side in sides)
+        second = self.second.encode([stretch.removeprefix(" ") for stretch in stretches], num_threads=1)
+        for k, stretch in enumerate(stretches):
+            if not stretch.startswith(" "):
+                second[k] = second[k][1:]
+            elif len(stretch) == 1:
+                second[k] = [self.space]
+            whole = stretch.encode()
+            if b"".join([self.first_bytes[i] for i in first[k]]) != whole or b"".join([self.second_bytes[i] for i in second[k]]) != whole:
+                first[k], second[k] = [], []
+        return first, second
+
+    def align(self, stretches: list[str]) -> Iterator[Aligned]:
+        """Encodes stretches of white space and text with both vocabularies and links the tokens that share bytes."""
+        sides = self.encode(stretches)
+        # Both sides of all stretches in a row cover the same bytes.
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in sides)
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         # A token's links run from the token that holds its first byte to the one that holds its last.
-        from_b = np.searchsorted(ends_b, ends_a - [len(token) for token in sides[0]], side="right")
-        to_b = np.searchsorted(ends_b, ends_a, side="left") + 1
-        links = [x * len(self.second_bytes) + y for x, low, high in zip(a, from_b, to_b, strict=True) for y in b[low:high]]
-        common = np.intersect1d(ends_a, ends_b)
-        cuts = zip(np.searchsorted(ends_a, common, side="right"), np.searchsorted(ends_b, common, side="right"), strict=True)
+        low = np.searchsorted(ends_b, ends_a - self.sizes[0][a], side="right")
+        linked = np.searchsorted(ends_b, ends_a) + 1 - low
+        before = np.append(0, np.cumsum(linked))
+        partners = b[np.repeat(low - before[:-1], linked) + np.arange(before[-1])]
+        links = (np.repeat(a, linked) * len(self.second_bytes) + partners).astype("<u4").tobytes()
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        cuts = [np.searchsorted(ends, common, side="right").tolist() for ends in (ends_a, ends_b)]
+        names_a, names_b = (list(map(str, side.tolist())) for side in (a, b))
         groups, last_a, last_b = [], 0, 0
-        for i, j in cuts:
-            groups.append(f"{','.join(map(str, a[last_a:i]))}|{','.join(map(str, b[last_b:j]))}")
+        for i, j in zip(*cuts, strict=True):
+            groups.append(f"{','.join(names_a[last_a:i])}|{','.join(names_b[last_b:j])}")
             last_a, last_b = i, j
-        return Aligned(len(a), len(b), len(groups), ";".join(groups).encode(), np.array(links, "<u4").tobytes())
-
-    def text(self, text: str | None) -> Aligned:
-        """The alignment of a whole text with a space in front; nothing for null, empty and altered texts."""
-        if not text:
-            return NOTHING
-        n_a, n_b, n_groups, groups, links = zip(*map(self.__getitem__, STRETCH.findall(f" {text}")), strict=True)
-        if 0 in n_groups:
-            return NOTHING
-        return Aligned(sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links))
+        sizes = [np.fromiter(map(len, side), np.int64, len(stretches)) for side in sides]
+        stops = np.cumsum(sizes[0])
+        group_stops = np.searchsorted(cuts[0], stops, side="right").tolist()
+        link_stops = (before[stops] * 4).tolist()
+        last_group = last_link = 0
+        for n_a, n_b, group, link in zip(*(size.tolist() for size in sizes), group_stops, link_stops, strict=True):
+            yield Aligned(n_a, n_b, group - last_group, ";".join(groups[last_group:group]).encode(), links[last_link:link])
+            last_group, last_link = group, link
+
+    def texts(self, texts: list[str | None]) -> Iterator[Aligned]:
+        """The alignment of each whole text with a space in front; nothing for null, empty and altered texts."""
+        cut = [STRETCH.findall(f" {text}") if text else [] for text in texts]
+        if len(self) >= CACHED_STRETCHES:
+            self.clear()
+        fresh = list(set(chain.from_iterable(cut)).difference(self))
+        if fresh:
+            self.update(zip(fresh, self.align(fresh), strict=True))
+        for stretches in cut:
+            found = list(map(self.__getitem__, stretches))
+            if not found or not all(one.n_a for one in found):
+                yield NOTHING
+                continue
+            n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
+            yield Aligned(sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links))
+        for stretch in fresh:
+            if len(stretch) > LONGEST_CACHED:
+                del self[stretch]
 
 
 @lru_cache(maxsize=1)
@@ -126,6 +152,17 @@ def aligner(byte_path: str, piece_path: str) -> Aligner:
     return Aligner(byte_path, piece_path)
 
 
+def some_at_once(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """Texts in turn, as many at once as hold TEXT_LETTERS, each time with the place of the first."""
+    held, letters, low = [], 0, 0
+    for row, text in enumerate(texts):
+        held.append(text.as_py())
+        letters += len(held[-1] or "")
+        if letters >= TEXT_LETTERS or row == len(texts) - 1:
+            yield low, held
+            held, letters, low = [], 0, row + 1
+
+
 def packed(*columns: np.ndarray) -> bytes:
     """Columns of unsigned 32-bit numbers as one compressed piece, each number by its distance from the last."""
     steps = [np.diff(column.astype("<u4"), prepend=np.zeros(1, "<u4")) for column in columns]
@@ -184,13 +221,14 @@ def align_texts(docs: DataFrame, key: str, text: str, byte_path: str, piece_path
         known, task, number = aligner(byte_path, piece_path), TaskContext.get().partitionId(), 0
         keys, found, links = [], [], 0
         for batch in batches:
-            for row, one in enumerate(batch[1]):
-                keys.append(batch[0][row : row + 1])
-                found.append(known.text(one.as_py()))
-                links += len(found[-1].links) // 4
-                if links >= RUN_LINKS or len(keys) == RUN_DOCUMENTS:
-                    yield one_run(task << 32 | number, pa.concat_arrays(keys), found, width)
-                    keys, found, links, number = [], [], 0, number + 1
+            for low, texts in some_at_once(batch[1]):
+                for row, aligned in enumerate(known.texts(texts), low):
+                    keys.append(batch[0][row : row + 1])
+                    found.append(aligned)
+                    links += len(aligned.links) // 4
+                    if links >= RUN_LINKS or len(keys) == RUN_DOCUMENTS:
+                        yield one_run(task << 32 | number, pa.concat_arrays(keys), found, width)
+                        keys, found, links, number = [], [], 0, number + 1
         if keys:
             yield one_run(task << 32 | number, pa.concat_arrays(keys), found, width)
 
