@@ -33,10 +33,11 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 #: A stretch that both tokenizers encode by itself: white space, what follows it, and on to the next
-#: space, tab or line feed that ends a word. Rarer white space may merge with its neighbours.
-STRETCH = re.compile(r"\s*\S+(?:[^\S \n\t]\s*\S*)*|\s+")
+#: space, tab or line feed that ends a word. Rarer white space may merge with its neighbours. Neither
+#: vocabulary has a token that goes on from a letter to a sign, so stretches end there too.
+STRETCH = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\[-`{-~])|\s*\S+(?:[^\S \n\t]\s*\S*)*|\s+")
 #: Stretches whose alignment a worker keeps; longer ones are encoded anew for each set of texts.
-CACHED_STRETCHES = 250_000
+CACHED_STRETCHES = 500_000
 LONGEST_CACHED = 64
 #: Characters of the texts that are aligned together, or one longer text.
 TEXT_LETTERS = 1 << 20
@@ -70,7 +71,6 @@ class Aligner(dict):
         self.first = Tokenizer.from_file(byte_path)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        self.space = self.second.piece_to_id("▁")
         of_symbol = {symbol: byte for byte, symbol in _byte_symbols().items()}
         vocabulary = self.first.get_vocab(with_added_tokens=False)
         self.first_bytes = [b""] * self.first.get_vocab_size()
@@ -86,16 +86,16 @@ class Aligner(dict):
     def encode(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of each stretch on both sides; none where a side's bytes differ from the stretch."""
         first = [found.ids for found in self.first.encode_batch_fast(stretches, add_special_tokens=False)]
-        # The second vocabulary puts a space of its own in front.
-        second = self.second.encode([stretch.removeprefix(" ") for stretch in stretches], num_threads=1)
-        for k, stretch in enumerate(stretches):
-            if not stretch.startswith(" "):
-                second[k] = second[k][1:]
-            elif len(stretch) == 1:
-                second[k] = [self.space]
-            whole = stretch.encode()
-            if b"".join([self.first_bytes[i] for i in first[k]]) != whole or b"".join([self.second_bytes[i] for i in second[k]]) != whole:
-                first[k], second[k] = [], []
+        # The second vocabulary puts a space of its own in front. A line feed keeps it apart.
+        second = [ids[2:] for ids in self.second.encode(["\n" + stretch for stretch in stretches], num_threads=1)]
+        whole = [stretch.encode() for stretch in stretches]
+        altered = set()
+        for side, known in ((first, self.first_bytes), (second, self.second_bytes)):
+            coded = [b"".join(map(known.__getitem__, ids)) for ids in side]
+            if coded != whole:
+                altered.update(k for k, one in enumerate(coded) if one != whole[k])
+        for k in altered:
+            first[k], second[k] = [], []
         return first, second
 
     def align(self, stretches: list[str]) -> Iterator[Aligned]:
@@ -131,16 +131,14 @@ class Aligner(dict):
         cut = [STRETCH.findall(f" {text}") if text else [] for text in texts]
         if len(self) >= CACHED_STRETCHES:
             self.clear()
+        self[""] = NOTHING
         fresh = list(set(chain.from_iterable(cut)).difference(self))
         if fresh:
             self.update(zip(fresh, self.align(fresh), strict=True))
         for stretches in cut:
-            found = list(map(self.__getitem__, stretches))
-            if not found or not all(one.n_a for one in found):
-                yield NOTHING
-                continue
-            n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
-            yield Aligned(sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links))
+            n_a, n_b, n_groups, groups, links = zip(*map(self.__getitem__, stretches or ("",)), strict=True)
+            altered = 0 in n_a
+            yield NOTHING if altered else Aligned(sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links))
         for stretch in fresh:
             if len(stretch) > LONGEST_CACHED:
                 del self[stretch]
