@@ -167,14 +167,15 @@ def fill_from_groups(
     return out.drop(kname).select(*df.columns)
 
 
-def fill_group_medians(df: DataFrame, keys: Mapping[str, str | Column], discrete: bool = False) -> DataFrame:
-    """Fill NULL and NaN values of several numeric columns with exact medians of their groups.
+def fill_group_medians(df: DataFrame, keys: Mapping[str, str | Column], approximate: bool = False) -> DataFrame:
+    """Fill NULL and NaN values of several numeric columns with medians of their groups.
 
     ``keys`` names the group of each column: a column or an expression. Rows that
     find no median (NULL key, or a group without values) take the median of the
-    whole partly filled column. Medians are interpolated, or with ``discrete``
-    the lower of the two middle values. All statistics come from counts of equal
-    values, and only rows with a missing value are joined to them.
+    whole partly filled column. Medians are exact and interpolated. With
+    ``approximate`` they are existing values whose rank is within a ten-thousandth
+    of the middle (the lower of two middle values), from one aggregate for all
+    groups and one for the columns. Only rows with a missing value are joined.
     """
     keys = {t: F.col(k) if isinstance(k, str) else k for t, k in keys.items() if t in df.columns}
     if not keys:
@@ -184,26 +185,38 @@ def fill_group_medians(df: DataFrame, keys: Mapping[str, str | Column], discrete
     slot = {t: F.concat(F.lit(f"{t}:"), k.cast("string")) for t, k in keys.items()}
     entries = [F.struct(F.lit(t).alias("field"), slot[t].alias("slot"), value[t].alias("value")) for t in keys]
     long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    counts = long.groupBy("field", "slot", "value").agg(F.count(F.lit(1)).alias("n"))
-    known = counts.where(F.col("value").isNotNull())
-    half = {"median": 0.5}
-    medians = quantiles_of_counts(known, "value", "n", half, ["slot"], discrete=discrete)
-    medians = medians.where(F.col("slot").isNotNull())
-    filled = counts.where(F.col("value").isNull()).drop("value").join(medians, "slot")
-    partly = known.select("field", "value", "n").unionByName(filled.select("field", F.col("median").alias("value"), "n"))
-    overall = quantiles_of_counts(
-        partly.groupBy("field", "value").agg(F.sum("n").alias("n")), "value", "n", half, ["field"], discrete=discrete
-    )
-    # One row, joined on a constant key as a broadcast.
-    of_all = [F.max(F.when(F.col("field") == t, F.col("median"))).alias(f"_all_{t}") for t in keys]
-    overall = overall.agg(*of_all).withColumn("_one", F.lit(1))
+    if approximate:
+        known = long.where(F.col("slot").isNotNull() & F.col("value").isNotNull())
+        medians = approx_median_stat(known, "value", ["slot"], "median")
+    else:
+        medians, overall = _exact_medians(long, list(keys))
 
     incomplete = reduce(or_, [v.isNull() for v in value.values()])
-    rows = df.where(incomplete).withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left")
+    complete, rows = df.where(~incomplete), df.where(incomplete)
     for t in keys:
         own = medians.select(F.col("slot").alias(f"_slot_{t}"), F.col("median").alias(f"_own_{t}"))
         # A row that has the value asks for no median.
         rows = rows.join(own, F.when(value[t].isNull(), slot[t]) == F.col(f"_slot_{t}"), "left")
+    partly = {t: F.coalesce(value[t], f"_own_{t}") for t in keys}
+    if approximate:
+        stated = complete.select(*[v.alias(t) for t, v in value.items()])
+        stated = stated.unionByName(rows.select(*[v.alias(t) for t, v in partly.items()]))
+        overall = stated.agg(*[F.percentile_approx(t, 0.5, 10000).alias(f"_all_{t}") for t in keys])
+    # One row, joined on a constant key as a broadcast.
+    rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one", "left")
     kinds = {t: df.schema[t].dataType for t in keys}
-    repaired = {t: F.coalesce(value[t], f"_own_{t}", f"_all_{t}").cast(kinds[t]) for t in keys}
-    return df.where(~incomplete).unionByName(rows.withColumns(repaired).select(*df.columns))
+    repaired = {t: F.coalesce(partly[t], f"_all_{t}").cast(kinds[t]) for t in keys}
+    return complete.unionByName(rows.withColumns(repaired).select(*df.columns))
+
+
+def _exact_medians(long: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Medians per slot, and one row with those of the partly filled columns, from counts of equal values."""
+    counts = long.groupBy("field", "slot", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = counts.where(F.col("value").isNotNull())
+    half = {"median": 0.5}
+    medians = quantiles_of_counts(known, "value", "n", half, ["slot"]).where(F.col("slot").isNotNull())
+    filled = counts.where(F.col("value").isNull()).drop("value").join(medians, "slot")
+    partly = known.select("field", "value", "n").unionByName(filled.select("field", F.col("median").alias("value"), "n"))
+    overall = quantiles_of_counts(partly.groupBy("field", "value").agg(F.sum("n").alias("n")), "value", "n", half, ["field"])
+    of_all = [F.max(F.when(F.col("field") == t, F.col("median"))).alias(f"_all_{t}") for t in fields]
+    return medians, overall.agg(*of_all)

@@ -58,14 +58,12 @@ def quantiles_of_counts(
     probs: Mapping[str, float],
     by: Sequence[str] = (),
     count_name: str | None = None,
-    discrete: bool = False,
 ) -> DataFrame:
     """Quantiles from one row per (group, value) and its number of occurrences.
 
     Values fall into buckets that keep their order. Rows per bucket tell which
     buckets hold the wanted ranks, and only the values of these are put in
-    order, each bucket in a task of its own. With ``discrete`` a quantile is the
-    smallest value that a share p of the group doesn't exceed, not an interpolation.
+    order, each bucket in a task of its own.
     """
     by = list(by)
     v = F.col(value)
@@ -82,10 +80,7 @@ def quantiles_of_counts(
                 F.sum("_rows").over(buckets).alias(_TOTAL))
     )
     total = F.col(_TOTAL)
-    position = {
-        name: F.greatest(F.ceil(F.lit(float(p)) * total) - 1, F.lit(0)) if discrete else F.lit(float(p)) * (total - 1)
-        for name, p in probs.items()
-    }
+    position = {name: F.lit(float(p)) * (total - 1) for name, p in probs.items()}
     ranks = {name: (F.floor(at), F.ceil(at)) for name, at in position.items()}
     holds = [(F.col("_before") <= r) & (r < F.col("_before") + F.col("_rows")) for pair in ranks.values() for r in pair]
     near = counts.join(sizes.where(reduce(or_, holds)).drop("_rows"), ["_group", "_bucket"])

@@ -34,20 +34,15 @@ from cohort_analytics.ml.training import (
     train_and_select,
 )
 from cohort_analytics.operators.quantiles import global_row_number
+from cohort_analytics.plans.ingest import message_source
 from cohort_analytics.plans.zone import clean_for_training
 from cohort_analytics.schema import ID_COLUMN, LABEL_COLUMN
-from cohort_analytics.session import shared_dir
+from cohort_analytics.session import new_run_dir, shared_dir
 from cohort_analytics.sources.tables import read_table, table_path
+from cohort_analytics.streaming.live import score_messages
 
 log = logging.getLogger(__name__)
 
-# Columns shown next to predictions, when present.
-DISPLAY_COLUMNS = [
-    ID_COLUMN, "predicted_pass_fail", "pass_probability", "actual_pass_fail", "gender", "parental_education_level",
-    "family_income", "daily_study_hours", "attendance_rate", "sleep_hours", "stress_level", "motivation_score",
-    "private_tutoring", "internet_quality", "math_score", "reading_score", "writing_score", "pass_fail",
-]
-
 METRIC_ROW_SCHEMA = T.StructType(
     [T.StructField("model", T.StringType())] + [T.StructField(m, T.DoubleType()) for m in METRICS]
 )
@@ -153,7 +148,7 @@ def model_labels(model: PipelineModel) -> list[str]:
     return list(model.stages[-1].getLabels())
 
 
-def score(model: PipelineModel, df: DataFrame, threshold: float = 50.0, display: bool = False) -> DataFrame:
+def score(model: PipelineModel, df: DataFrame, threshold: float = 50.0) -> DataFrame:
     """Predicted label, Pass probability (4 decimals) and the actual label where known."""
     labels = model_labels(model)
     scored = pass_probability(model.transform(df), labels)
@@ -161,8 +156,6 @@ def score(model: PipelineModel, df: DataFrame, threshold: float = 50.0, display:
         scored = scored.withColumn("pass_probability", F.round("pass_probability", 4))
     if LABEL_COLUMN in df.columns:
         scored = scored.withColumn("actual_pass_fail", normalized_label(F.col(LABEL_COLUMN), threshold))
-    if display:
-        return scored.select(*[c for c in DISPLAY_COLUMNS if c in scored.columns])
     return scored
 
 
@@ -175,6 +168,12 @@ def predict_pass_fail(spark: SparkSession, data_dir: str, limit: int | None = No
     return scored.select(ID_COLUMN, PREDICTED_TEXT, "pass_probability", "actual_pass_fail")
 
 
+def score_student_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Early warning as messages arrive: each student message scored once with the saved model."""
+    root = root or new_run_dir(spark, "scored-messages")
+    return score_messages(spark, message_source(data_dir), root, score, current_model(spark, data_dir))
+
+
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct predictions among new-cohort students whose outcome is known."""
     return correct_share(predict_pass_fail(spark, data_dir), "actual_pass_fail", PREDICTED_TEXT)

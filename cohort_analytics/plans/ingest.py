@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.functions.numeric import nan_to_null
 from cohort_analytics.operators.cleaning import fill_group_medians
-from cohort_analytics.schema import LABEL_COLUMN, RECORD_COLUMNS
-from cohort_analytics.session import new_run_dir
+from cohort_analytics.schema import ID_COLUMN, LABEL_COLUMN, RECORD_COLUMNS
+from cohort_analytics.session import new_run_dir, shared_dir
 from cohort_analytics.sources.messages import decode_payload
 from cohort_analytics.sources.tables import read_table, table_path
 from cohort_analytics.streaming.consumer import (
     CLEAN_COLUMNS,
     ZonePaths,
-    clean_microbatch,
     decode_batch,
+    fill_microbatch,
     motivation_band,
+    prepare_microbatch,
     read_zone,
     run_consumer,
 )
+from cohort_analytics.streaming.live import hourly_outcomes, latest_records, read_live_table, update_live_table
 from cohort_analytics.streaming.producer import clean_for_publish, publish
 from cohort_analytics.streaming.transport import FileTopic
 
@@ -78,7 +80,10 @@ def batch_label_counts(spark: SparkSession, data_dir: str, root: str | None = No
 
 def clean_messages_as_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's cleaning of the whole message table as one batch, without a stream."""
-    return clean_microbatch(decode_batch(read_table(spark, data_dir, "student_messages")))
+    shared_dir(spark)
+    # The fills read the prepared rows several times, so these are written once.
+    base = prepare_microbatch(decode_batch(read_table(spark, data_dir, "student_messages"))).checkpoint()
+    return fill_microbatch(base)
 
 
 def impute_banded_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,22 +91,30 @@ def impute_banded_median(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "student_raw")
     stated = raw.withColumn("stress_level", nan_to_null(F.col("stress_level")))
     band = motivation_band(nan_to_null(F.col("motivation_score")))
-    return fill_group_medians(stated, {"stress_level": band}, discrete=True)
+    return fill_group_medians(stated, {"stress_level": band}, approximate=True)
 
 
-def resume_student_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                          restarts: int = 1) -> DataFrame:
-    """Run the consumer, then restart it ``restarts`` times from its checkpoint.
+def resume_student_stream(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Go on with a consumer that stopped or failed, from the offsets stored under ``root``.
 
-    A restart resumes from the stored offsets: committed batches are not
-    read again, a batch that was started but not committed is run again and
-    replaces its own output. Returns the clean zone.
+    Committed batches are not read again. A batch that was started but not
+    committed is run again and replaces its own output. Returns the clean zone.
     """
-    root = root or new_run_dir(spark, "consumer")
-    source = message_source(data_dir)
-    for _ in range(restarts + 1):
-        run_consumer(spark, source, root, available_now=True)
-    return _clean_zone(spark, ZonePaths(root))
+    return _clean_zone(spark, consume(spark, message_source(data_dir), root))
+
+
+def latest_student_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One current record per student, kept from the message stream. Late messages never replace newer ones."""
+    root = root or new_run_dir(spark, "latest-records")
+    update_live_table(spark, message_source(data_dir), root, latest_records)
+    return read_live_table(spark, root, latest_records, ID_COLUMN)
+
+
+def hourly_outcome_dashboard(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Messages, outcomes and mean scores for each hour of message time, kept from the message stream."""
+    root = root or new_run_dir(spark, "hourly-outcomes")
+    update_live_table(spark, message_source(data_dir), root, hourly_outcomes)
+    return read_live_table(spark, root, hourly_outcomes, "hour_start")
 
 
 def ingest_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

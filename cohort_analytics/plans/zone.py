@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.functions.labels import normalized_label
 from cohort_analytics.functions.numeric import nan_to_null
-from cohort_analytics.operators.cleaning import dedup_business, keep_earliest_audit
+from cohort_analytics.operators.cleaning import dedup_business
 from cohort_analytics.operators.profiling import numeric_summary, range_report
 from cohort_analytics.schema import (
     AUDIT_COLUMNS,
@@ -23,8 +23,10 @@ from cohort_analytics.schema import (
     NUMERIC_FEATURES,
     SCORE_COLUMNS,
 )
+from cohort_analytics.session import new_run_dir
 from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages
 from cohort_analytics.sources.tables import read_table
+from cohort_analytics.streaming.compaction import newest_compaction, store_compaction
 
 log = logging.getLogger(__name__)
 
@@ -84,24 +86,11 @@ def clean_for_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_for_training(zone)
 
 
-def clean_zone_dedup(zone: DataFrame) -> DataFrame:
-    """One row per business record with the earliest audit times of its copies."""
-    return keep_earliest_audit(zone, AUDIT_COLUMNS)
-
-
-def clean_zone_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compacted clean zone (see :func:`clean_zone_dedup`)."""
-    return clean_zone_dedup(read_table(spark, data_dir, "clean_records"))
-
-
-def compact_clean_zone(spark: SparkSession, zone_path: str, compacted_path: str) -> DataFrame:
-    """Write the compacted clean zone to a new folder and return it.
-
-    Readers switch to ``compacted_path`` once the write has committed, so the
-    swap is atomic for them; the old folder is left for its owner to retire.
-    """
-    clean_zone_dedup(spark.read.parquet(zone_path)).write.mode("errorifexists").parquet(compacted_path)
-    return spark.read.parquet(compacted_path)
+def clean_zone_dedup_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the clean zone with one row per business record, and returns what readers then see."""
+    folder = folder or new_run_dir(spark, "compacted-zone")
+    store_compaction(read_table(spark, data_dir, "clean_records"), folder, through=0)
+    return spark.read.parquet(newest_compaction(spark, folder)[1])
 
 
 def label_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

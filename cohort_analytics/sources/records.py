@@ -7,10 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cohort_analytics.functions.labels import NUMBER_PATTERN
 from cohort_analytics.functions.numeric import nan_to_null
 from cohort_analytics.schema import (
     ID_COLUMN,
+    ID_RECORD_SCHEMA,
     LABEL_COLUMN,
     LEGACY_LABEL_COLUMN,
     RECORD_FIELDS,
@@ -21,23 +24,52 @@ from cohort_analytics.sources.tables import path_size, read_table
 log = logging.getLogger(__name__)
 
 
-def csv_scan(spark: SparkSession, candidates: Sequence[str], schema=None) -> DataFrame:
-    """Read the first non-empty CSV among ``candidates`` (local or remote URIs).
+#: Comma-separated text with doubled quotes. Quoted values may hold line breaks, and white space counts.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-    The file has a header. Types come from ``schema`` when given, else they
-    are inferred, which costs one extra pass over the file.
+
+def csv_scan(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
+    """Student records from the first of ``candidates`` (files or folders, any URI) that isn't empty.
+
+    Columns are found by the names in the header: ``student_id`` and the record
+    fields, typed and in canonical order. A number or flag that holds other text is
+    NULL, and so are empty text, NaN and absent columns, which are logged. Other
+    columns are dropped. The files of a folder share one header; Spark stops at a
+    file with another. As quoted text may hold line breaks, a file is read in one task.
     """
     for path in candidates:
         if path_size(spark, path) > 0:
-            reader = spark.read.option("header", True)
-            if schema is not None:
-                reader = reader.schema(schema)
-            else:
-                reader = reader.option("inferSchema", True)
-            return reader.csv(path)
+            names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+            # A schema of its own lets Spark compare every file's header with it.
+            schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+            return typed_records(spark.read.options(**CSV_OPTIONS, enforceSchema=False).schema(schema).csv(path))
     raise FileNotFoundError(f"no non-empty CSV among {list(candidates)}")
 
 
+def typed_records(text: DataFrame) -> DataFrame:
+    """``student_id`` and the record fields of a table of texts; what doesn't spell a field's type is NULL."""
+    text = rename_label_alias(text)
+    patterns = {"double": NUMBER_PATTERN, "bigint": r"^[+-]?\d+$", "boolean": "(?i)^(true|false)$"}
+    stated = []
+    for field in ID_RECORD_SCHEMA:
+        kind = field.dataType.simpleString()
+        if field.name not in text.columns:
+            log.warning("absent column: %s", field.name)
+            value = F.lit(None)
+        elif kind in patterns:
+            value = F.when(F.trim(field.name).rlike(patterns[kind]), F.trim(field.name))
+        else:
+            value = F.nullif(F.col(field.name), F.lit(""))
+        stated.append(value.try_cast(field.dataType).alias(field.name))
+    return text.select(*stated)
+
+
 def rename_label_alias(df: DataFrame) -> DataFrame:
     """Call the legacy ``final_result`` column ``pass_fail`` unless that exists."""
     if LEGACY_LABEL_COLUMN in df.columns and LABEL_COLUMN not in df.columns:

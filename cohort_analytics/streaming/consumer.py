@@ -61,29 +61,19 @@ def prepare_microbatch(decoded: DataFrame) -> DataFrame:
 def fill_microbatch(base: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
     """Fill income, sleep and stress of a prepared batch and stamp its processing time.
 
-    The three fills read different columns, so their statistics all come
-    from ``base``; persist it when the batch is used more than once.
+    Income is filled by parental education, sleep by age and stress by motivation
+    band (NULL motivation is its own band), each with the group's approximate
+    median and then that of the partly filled column. ``base`` is read several
+    times, so persist it or write it first. ``source_generated_at`` is the batch's
+    processing time.
     """
     stamp = F.lit(processed_at) if processed_at else F.current_timestamp()
     band = motivation_band(F.col("motivation_score"))
     keys = {"family_income": "parental_education_level", "sleep_hours": "age", "stress_level": band}
-    out = fill_group_medians(base, keys, discrete=True)
+    out = fill_group_medians(base, keys, approximate=True)
     return out.withColumn("source_generated_at", stamp.cast("timestamp")).select(*CLEAN_COLUMNS)
 
 
-def clean_microbatch(decoded: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
-    """Stream cleaning of one batch of decoded records.
-
-    Business duplicates (all columns but the audit times) are dropped;
-    attendance above 1 is read as a percentage; attendance, sleep and scores
-    are clamped. Income is filled by parental education, sleep by age and
-    stress by motivation band (NULL motivation is its own band), each with
-    the group's median (the lower middle value) and then the median of the partly filled
-    column. ``source_generated_at`` is the batch's processing time.
-    """
-    return fill_microbatch(prepare_microbatch(decoded), processed_at)
-
-
 def batch_summary(cleaned: DataFrame, batch_id: int) -> DataFrame:
     """Cleaned row count and count, mean, sample std, min and max of each score."""
     aggs = [F.count(F.lit(1)).alias("cleaned_rows")]
@@ -121,7 +111,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 @dataclass(frozen=True)
 class ZonePaths:
-    """Folders the consumer writes: clean zone, metrics, label counts, quarantine, checkpoint."""
+    """Folders of the consumer: clean zone, its compacted copies, metrics, label counts, quarantine, checkpoint."""
 
     root: str
 
@@ -129,6 +119,10 @@ class ZonePaths:
     def clean(self) -> str:
         return f"{self.root}/clean_zone"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted_zone"
+
     @property
     def metrics(self) -> str:
         return f"{self.root}/batch_metrics"

@@ -19,7 +19,7 @@ def clean_for_publish(raw: DataFrame) -> DataFrame:
     """Producer cleaning of raw export rows.
 
     Records are typed (NaN read as NULL) and exact duplicates dropped. NULL
-    income takes the median (the lower middle value) of its parental education level,
+    income takes the approximate median of its parental education level,
     then of the partly filled column. NULL sleep, then NULL stress, take the
     mean of their raw label group (NULL label is no group), then of the
     partly filled column. Only the 15 record fields are published.
@@ -29,7 +29,7 @@ def clean_for_publish(raw: DataFrame) -> DataFrame:
     keep = [c for c in raw.columns if c not in RECORD_COLUMNS and c != "final_result"]
     typed = conform_records(raw, keep=keep, fill_absent=False)
     distinct = dedup_rows(typed)
-    out = fill_group_medians(distinct, {"family_income": "parental_education_level"}, discrete=True)
+    out = fill_group_medians(distinct, {"family_income": "parental_education_level"}, approximate=True)
     if LABEL_COLUMN in distinct.columns:
         for target in ("sleep_hours", "stress_level"):
             out = fill_from_groups(out, target, LABEL_COLUMN, mean_stat, base=distinct)

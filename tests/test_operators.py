@@ -269,18 +269,19 @@ def test_indicator_names_differ_without_case(spark, scratch):
     assert len(rows) == 5 and all(sum(row[1:]) == 1 for row in rows)
 
 
-@pytest.mark.parametrize("discrete", [False, True])
-def test_fill_group_medians_against_brute_force(spark, discrete):
+@pytest.mark.parametrize("approximate", [False, True])
+def test_fill_group_medians_against_brute_force(spark, approximate):
     rng = np.random.default_rng(5)
     rows = []
     for i in range(600):
         v = None if i % 9 == 0 else float("nan") if i % 50 == 0 else float(np.round(rng.normal(0, 40), 1))
         rows.append((i, None if i % 31 == 0 else int(i % 4), v, None if i % 4 == 3 or i % 7 == 0 else float(i % 13)))
     df = spark.createDataFrame(rows, "id int, k int, v double, w double")
-    got = {r["id"]: (r["v"], r["w"]) for r in fill_group_medians(df, {"v": "k", "w": F.col("k") * 10}, discrete).collect()}
+    got = {r["id"]: (r["v"], r["w"]) for r in fill_group_medians(df, {"v": "k", "w": F.col("k") * 10}, approximate).collect()}
 
     def median(values):
-        return sorted(values)[(len(values) - 1) // 2] if discrete else float(np.median(values))
+        # Below 10,000 values, the approximate median is the lower middle one.
+        return sorted(values)[(len(values) - 1) // 2] if approximate else float(np.median(values))
 
     for column, at in ((2, 0), (3, 1)):
         known = {r[0]: r[column] for r in rows if r[column] is not None and not np.isnan(r[column])}
