@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -12,9 +13,13 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.llm.common import documents
 
+log = logging.getLogger(__name__)
+
 WINDOW = 10
 #: Bytes of benchmark text whose windows are sent to all tasks at once. A larger benchmark is scanned in blocks.
 BLOCK_BYTES = 16 << 20
+#: The same words as a pattern for SQL functions.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Lower-cases A-Z and blanks all other ASCII signs but digits; bytes of other letters stay.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -62,14 +67,19 @@ def find_items(text: str | None, index: BenchmarkIndex) -> tuple[int, np.ndarray
     return len(words), np.flatnonzero(np.cumsum(edges[:-1]) > 0), items
 
 
-def overlap_with(benchmark: DataFrame, item: str, text: str, window: int = WINDOW) -> Callable[[str], Column]:
+def overlap_with(benchmark: DataFrame, item: str, text: str, window: int = WINDOW, shortest: int = 1) -> Callable[[str], Column]:
     """A column function: n_words, the hit word positions, and the distinct item ids as sorted strings.
 
     The windows of up to BLOCK_BYTES of benchmark text are broadcast at once. A benchmark beyond
     that is split by a hash of its texts, each block scans all documents, and the hits are merged.
-    Items without an id are listed as "None".
+    Items without an id are listed as "None". Items of fewer than ``shortest`` words are left out; a warning says how many.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text is not null").distinct()
+    if shortest > 1:
+        enough = F.regexp_count("text", F.lit(WORD)) >= shortest
+        if short := items.where(~enough).count():
+            log.warning("%d benchmark items have fewer than %d words and are not looked for", short, shortest)
+        items = items.where(enough)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     context = benchmark.sparkSession.sparkContext

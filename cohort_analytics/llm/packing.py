@@ -35,8 +35,10 @@ GROUPS = 32
 Bundle = tuple[int, tuple[int, ...]]
 
 
-def cut_into_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
-    """The pieces of every document: key, piece, start, length and ids_crc32.
+def cut_into_pieces(
+    docs: DataFrame, key: str, text: str, vocabulary: str, end_id: int, capacity: int, with_ids: bool = False
+) -> DataFrame:
+    """The pieces of every document: key, piece, start, length and ids_crc32, and with ``with_ids`` their token ids.
 
     A document is its token ids and ``end_id``; null and empty texts are just that id. Only
     documents of more than ``capacity`` ids are cut, into full pieces and a last one.
@@ -46,7 +48,7 @@ def cut_into_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, end_i
         for batch in batches:
             row = 0
             for ids, counts in word_ids(vocabulary).encode(batch.column(1)):
-                rows, pieces, starts, lengths, sums = [], [], [], [], []
+                rows, pieces, starts, lengths, sums, parts = [], [], [], [], [], []
                 end = 0
                 for count in counts.tolist():
                     own = np.append(ids[end : end + count], np.uint32(end_id)).astype("<u4")
@@ -57,16 +59,21 @@ def cut_into_pieces(docs: DataFrame, key: str, text: str, vocabulary: str, end_i
                         starts.append(start)
                         lengths.append(len(part))
                         sums.append(zlib.crc32(part))
+                        if with_ids:
+                            parts.append(part.view("<i4"))
                     end += count
                     row += 1
                 columns = [pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), *columns], ["key", "piece", "start", "length", "ids_crc32"]
-                )
+                names = ["key", "piece", "start", "length", "ids_crc32"]
+                if with_ids:
+                    columns.append(pa.array(parts, pa.list_(pa.int32())))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns], names)
 
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = chosen.schema["key"].dataType.simpleString()
     schema = f"key {kind}, piece int, start long, length long, ids_crc32 long"
+    schema += ", ids array<int>" if with_ids else ""
     return chosen.mapInArrow(cut, schema)
 
 
@@ -245,9 +252,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def pack_documents(docs: DataFrame, key: str, text: str, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
-    """Tokenises whole texts and packs them: one row per piece with its document, ids checksum and place."""
-    pieces = cut_into_pieces(docs, key, text, vocabulary, end_id, capacity)
+def pack_documents(
+    docs: DataFrame, key: str, text: str, vocabulary: str, end_id: int, capacity: int, with_ids: bool = False
+) -> DataFrame:
+    """Tokenises whole texts and packs them: one row per piece with its document, ids checksum and place.
+
+    With ``with_ids`` each row holds the piece's token ids; those of a sequence in the order of ``offset`` are its content.
+    """
+    pieces = cut_into_pieces(docs, key, text, vocabulary, end_id, capacity, with_ids)
     return pack(pieces, capacity).withColumnRenamed("key", key)
 
 

@@ -1,14 +1,14 @@
 """Toxic text found by a classifier that learns from confirmed toxic examples and unlabelled text.
 
-Nobody has to confirm that a text is clean. The unlabelled sample holds toxic texts in the
-share of the class prior, and the non-negative risk estimator takes that share off again.
+Nobody has to confirm that a text is clean. The unlabelled sample comes from the corpus and holds toxic
+texts in the share of the class prior; the non-negative risk estimator takes that share off again.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.llm.common import documents, durable
 
-#: Bounds on the sample that is fitted: confirmed toxic texts, and texts taken whatever their label.
+#: Bounds on the sample that is fitted: confirmed toxic texts, and any texts of the corpus.
 MOST_POSITIVE = 4_000
 MOST_UNLABELLED = 8_000
 #: Folds of five: the first is held out from learning.
@@ -82,13 +82,27 @@ def telling_features(toxic: np.ndarray, others: np.ndarray, n_toxic: int, n_othe
     return np.flatnonzero((surplus > 5) & (toxic >= 3))
 
 
+def estimated_prior(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> float:
+    """The share of toxic texts among unlabelled ones, from how many telling features texts hold.
+
+    Unlabelled texts with k features or more number at least the prior times the share of toxic
+    texts with as many. The k that bounds the prior best, among those that a third of all toxic texts reach, gives it.
+    """
+    if not positive or not unlabelled:
+        return 0.0
+    toxic, others = (np.array([len(x) for x in texts]) for texts in (positive, unlabelled))
+    reached = [(toxic >= k).mean() for k in range(1, int(toxic.max()) + 1)]
+    bounds = [(others >= k).mean() / share for k, share in enumerate(reached, 1) if share >= 1 / 3]
+    return float(min(bounds, default=0.0))
+
+
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], chosen: np.ndarray, prior: float) -> ToxicityModel:
     """Minimises the non-negative positive-unlabelled risk of a linear classifier.
 
     The texts are given by those of the ``chosen`` features (sorted buckets) that they hold.
     Without positive or unlabelled texts the model gives every text the prior.
     """
-    prior = min(max(prior, 1e-6), 0.5)
+    prior = min(max(prior, 1e-6), 1 - 1e-6)
     bias = float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:
         return ToxicityModel(bias)
@@ -116,19 +130,24 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], chosen: np.nda
     return ToxicityModel(float(solution[-1]), dict(zip(chosen.tolist(), solution[:-1].tolist(), strict=True)))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> ToxicityModel:
-    """Fits the model on a bounded sample of the texts that ``labels`` covers.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, prior: float | None = None
+) -> ToxicityModel:
+    """Fits the model on bounded samples of toxic texts and of texts from the whole corpus.
 
-    The positive sample is up to MOST_POSITIVE texts labelled 1. The unlabelled sample is up
-    to MOST_UNLABELLED covered texts, whatever their label. The share of ones among all labels
-    is the class prior. Both samples are the first by a hash of the key, so they repeat.
-    Spark counts the sample's features; only the counts and each text's telling features are fetched.
+    The positive sample is up to MOST_POSITIVE texts labelled 1, the unlabelled sample up to
+    MOST_UNLABELLED documents, whether or not they have a label. Both are the first by a
+    hash of the key, so they repeat. Rows without a key take no part. ``prior`` is the share of toxic texts in the corpus, between 0 and 1.
+    By default it is the share of ones among the labels, or an estimate from the texts where only toxic
+    ones are labelled. Spark counts the sample's features; only the counts and each text's telling features are fetched.
     """
+    if prior is not None and not 0 < prior < 1:
+        raise ValueError("the share of toxic texts lies between 0 and 1")
     marked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, F.col(label).alias("toxic"))
-    prior = marked.agg(F.avg("toxic")).first()[0] or 0.0
+    stated = marked.agg(F.avg("toxic")).first()[0] or 0.0
     order = F.xxhash64(key), F.col(key)
     positive = marked.where("toxic = 1").orderBy(*order).limit(MOST_POSITIVE).select(key, F.lit(True).alias("positive"))
-    unlabelled = marked.orderBy(*order).limit(MOST_UNLABELLED).select(key, F.lit(False).alias("positive"))
+    unlabelled = docs.where(F.col(key).isNotNull()).select(key).distinct().orderBy(*order).limit(MOST_UNLABELLED).select(key, F.lit(False).alias("positive"))
 
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
@@ -149,6 +168,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, labe
 
     texts = found.select("sides", telling("features").alias("features")).toPandas()
     sides = [[x for x, y in zip(texts["features"], texts["sides"], strict=True) if side in y] for side in (True, False)]
+    if prior is None:
+        prior = stated if stated < 1 else estimated_prior(*sides)
     return fit(*sides, chosen, prior)
 
 
@@ -156,9 +177,10 @@ def toxicity_score(model: ToxicityModel) -> Callable[[Column | str], Column]:
     """A column function that scores whole texts from 0 to 1."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         one = model.scorer()
-        return pd.Series([one(text) for text in texts], dtype="float64")
+        for texts in batches:
+            yield pd.Series([one(text) for text in texts], dtype="float64")
 
     return score
 
