@@ -14,6 +14,9 @@ from cohort_analytics.llm.simhash import keep_one_of_each
 from cohort_analytics.llm.tokens import vocabulary_path
 from cohort_analytics.llm.toxicity import drop_toxic, learn_toxicity, learning_fold
 
+#: Shorter benchmark items are everyday phrases.
+FEWEST_BENCHMARK_WORDS = 8
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier, taught by the folder's labels, finds toxic."""
@@ -27,9 +30,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of the folder's benchmark."""
+    """Drops documents that hold a passage of the folder's benchmark. Items of few words, which any text may hold, don't count."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return drop_contaminated(docs, "text", overlap_with(benchmark, "item_id", "text"))
+    return drop_contaminated(docs, "text", overlap_with(benchmark, "item_id", "text", shortest=FEWEST_BENCHMARK_WORDS))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +41,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places the documents' tokens in training sequences."""
-    return pack_documents(docs, "doc_id", "text", vocabulary_path(), END_OF_DOCUMENT, CAPACITY)
+    """Places the documents' tokens in training sequences: a sequence is its rows' ids in the order of their offsets."""
+    return pack_documents(docs, "doc_id", "text", vocabulary_path(), END_OF_DOCUMENT, CAPACITY, with_ids=True)
 
 
 STAGES = [
