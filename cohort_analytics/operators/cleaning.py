@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohort_analytics.functions.numeric import nan_to_null
 from cohort_analytics.operators.quantiles import exact_quantiles, quantiles_of_counts
 from cohort_analytics.schema import AUDIT_COLUMNS
+from cohort_analytics.session import written_once
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -211,12 +212,12 @@ def fill_group_medians(df: DataFrame, keys: Mapping[str, str | Column], approxim
 
 def _exact_medians(long: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Medians per slot, and one row with those of the partly filled columns, from counts of equal values."""
-    counts = long.groupBy("field", "slot", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = written_once(long.groupBy("field", "slot", "value").agg(F.count(F.lit(1)).alias("n")))
     known = counts.where(F.col("value").isNotNull())
     half = {"median": 0.5}
-    medians = quantiles_of_counts(known, "value", "n", half, ["slot"]).where(F.col("slot").isNotNull())
+    medians = written_once(quantiles_of_counts(known, "value", "n", half, ["slot"]).where(F.col("slot").isNotNull()))
     filled = counts.where(F.col("value").isNull()).drop("value").join(medians, "slot")
     partly = known.select("field", "value", "n").unionByName(filled.select("field", F.col("median").alias("value"), "n"))
     overall = quantiles_of_counts(partly.groupBy("field", "value").agg(F.sum("n").alias("n")), "value", "n", half, ["field"])
     of_all = [F.max(F.when(F.col("field") == t, F.col("median"))).alias(f"_all_{t}") for t in fields]
-    return medians, overall.agg(*of_all)
+    return medians, written_once(overall.agg(*of_all))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.functions.numeric import pearson
 from cohort_analytics.operators.profiling import long_values
-from cohort_analytics.operators.quantiles import exact_quantiles
+from cohort_analytics.operators.quantiles import COUNT, quantiles_of_counts, value_counts
+from cohort_analytics.session import written_once
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -124,10 +125,12 @@ def box_stats(long: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``long`` holds the group columns and a ``value`` column. Quartiles are
     interpolated; whiskers are the furthest values within 1.5 IQR of the box.
+    All come from counts of equal values, so ``long`` is read once.
     """
     by = list(by)
-    values = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    q = exact_quantiles(values, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by, count_name="n")
+    counts = written_once(value_counts(long, "value", by))
+    quarters = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    q = written_once(quantiles_of_counts(counts, "value", COUNT, quarters, by, count_name="n"))
     fences = q.select(
         *by,
         "n",
@@ -139,12 +142,12 @@ def box_stats(long: DataFrame, by: Sequence[str]) -> DataFrame:
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("high_fence"),
     )
     # One row per group: adaptive execution broadcasts it when small.
-    joined = values.join(fences.select(*by, "low_fence", "high_fence"), by)
+    joined = counts.join(fences.select(*by, "low_fence", "high_fence"), by)
     v, lo, hi = F.col("value"), F.col("low_fence"), F.col("high_fence")
     whiskers = joined.groupBy(*by).agg(
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count_if((v < lo) | (v > hi)).cast("long").alias("outliers"),
+        F.sum(F.when((v < lo) | (v > hi), F.col(COUNT)).otherwise(0)).alias("outliers"),
     )
     return fences.join(whiskers, by, "left")
 

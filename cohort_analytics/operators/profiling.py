@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohort_analytics.operators.quantiles import exact_quantiles
+from cohort_analytics.operators.quantiles import COUNT, quantiles_of_counts, value_counts
+from cohort_analytics.session import written_once
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -133,15 +134,16 @@ def every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[st
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column; a column without values has count 0."""
-    long = long_values(df, columns).where(F.col("value").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    name, v, n = "column_name", F.col("value"), F.col(COUNT)
+    # Everything comes from counts of equal values, so the table is read once.
+    counts = written_once(value_counts(long_values(df, columns), "value", [name]))
+    sums = counts.groupBy(name).agg(
+        F.sum(n).alias("n"), (F.sum(n * v) / F.sum(n)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
     )
-    quarts = exact_quantiles(long, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, ["column_name"])
+    apart = v - F.col("mean")
+    spread = counts.join(F.broadcast(sums.select(name, "mean")), name).groupBy(name).agg(F.sum(n * apart * apart).alias("spread"))
+    moments = sums.join(spread, name).withColumn("std", F.when(F.col("n") > 1, F.sqrt(F.col("spread") / (F.col("n") - 1))))
+    quarts = quantiles_of_counts(counts, "value", COUNT, {"q25": 0.25, "q50": 0.5, "q75": 0.75}, [name])
     order = F.array(*[F.lit(c) for c in columns])
     out = every_column(F.broadcast(moments).join(quarts, "column_name", "left"), columns, ["n"])
     out = out.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")

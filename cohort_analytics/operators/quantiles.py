@@ -18,7 +18,8 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_COUNT = "_q_count"
+#: The column of a value's occurrences.
+COUNT = "_q_count"
 _CUM = "_q_cum"
 _TOTAL = "_q_total"
 #: Buckets of values are a thousandth of a value wide, or narrower below 1.
@@ -31,7 +32,7 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     return (
         df.where(v.isNotNull() & ~F.isnan(v))
         .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias(_COUNT))
+        .agg(F.count(F.lit(1)).alias(COUNT))
     )
 
 
@@ -48,7 +49,7 @@ def exact_quantiles(
     interpolating linearly between neighbours (pandas' default, and Spark's
     ``percentile``). NULL and NaN are skipped; groups without values are absent.
     """
-    return quantiles_of_counts(value_counts(df, value, by), value, _COUNT, probs, by, count_name)
+    return quantiles_of_counts(value_counts(df, value, by), value, COUNT, probs, by, count_name)
 
 
 def quantiles_of_counts(
@@ -70,12 +71,12 @@ def quantiles_of_counts(
     bucket = F.floor(F.signum(v) * F.log1p(F.abs(v)) * _BUCKETS_PER_E)
     # One struct stands for the group: structs are equal where their fields are, NULLs included.
     group = F.struct(*by) if by else F.lit(0)
-    counts = counts.select(group.alias("_group"), v.alias("_value"), F.col(count).alias(_COUNT), bucket.alias("_bucket"))
+    counts = counts.select(group.alias("_group"), v.alias("_value"), F.col(count).alias(COUNT), bucket.alias("_bucket"))
     buckets = Window.partitionBy("_group")
     before = F.sum("_rows").over(buckets.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     sizes = (
         counts.groupBy("_group", "_bucket")
-        .agg(F.sum(_COUNT).alias("_rows"))
+        .agg(F.sum(COUNT).alias("_rows"))
         .select("_group", "_bucket", "_rows", F.coalesce(before, F.lit(0)).alias("_before"),
                 F.sum("_rows").over(buckets).alias(_TOTAL))
     )
@@ -85,7 +86,7 @@ def quantiles_of_counts(
     holds = [(F.col("_before") <= r) & (r < F.col("_before") + F.col("_rows")) for pair in ranks.values() for r in pair]
     near = counts.join(sizes.where(reduce(or_, holds)).drop("_rows"), ["_group", "_bucket"])
     ordered = Window.partitionBy("_group", "_bucket").orderBy("_value")
-    running = F.sum(_COUNT).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = F.sum(COUNT).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     near = near.withColumn(_CUM, running + F.col("_before"))
     aggs = [F.max(_TOTAL).alias(_TOTAL)]
     for name, (low, high) in ranks.items():

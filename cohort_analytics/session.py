@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -66,3 +66,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder, for plans that read them several times."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
