@@ -102,18 +102,23 @@ class Prepared:
     prep_model: PipelineModel
     train: DataFrame
     test: DataFrame
+    labelled: DataFrame
     slot_names: list[str] = field(default_factory=list)
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        for frame in (self.train, self.test, self.labelled):
+            frame.unpersist()
 
 
 def prepare(labelled: DataFrame) -> Prepared:
-    """Index the label on all rows, split, fit preprocessing on train, cache both parts."""
+    """Index the label on all rows, split, fit preprocessing on train, cache both parts.
+
+    The labelled rows are read several times and deduplicated, so they are cached too, until release.
+    """
     numeric, categorical = present_features(labelled)
     if not numeric and not categorical:
         raise ValueError("no feature column present")
+    labelled = labelled.persist()
     label_model = fit_label_index(labelled)
     split = label_model.transform(hash_split(labelled))
     train_rows = split.where(F.col("part") == "train")
@@ -121,7 +126,7 @@ def prepare(labelled: DataFrame) -> Prepared:
     vectors = prep_model.transform(split).select(LABEL_TEXT, LABEL_INDEX, FEATURES_COL, "part")
     train = vectors.where(F.col("part") == "train").persist()
     test = vectors.where(F.col("part") == "test").persist()
-    return Prepared(list(label_model.labels), prep_model, train, test, slot_names(train))
+    return Prepared(list(label_model.labels), prep_model, train, test, labelled, slot_names(train))
 
 
 def evaluate(scored: DataFrame, labels: list[str]) -> dict[str, float | None]:
