@@ -9,11 +9,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohort_analytics.functions.labels import normalized_label
 from cohort_analytics.functions.numeric import nan_to_null
-from cohort_analytics.ml.training import LABEL_TEXT, hash_split, pass_probability
+from cohort_analytics.ml.training import (
+    CANDIDATE_ORDER,
+    LABEL_TEXT,
+    hash_split,
+    leaderboard,
+    pass_probability,
+    train_and_select,
+)
 from cohort_analytics.operators.quantiles import exact_quantiles
 from cohort_analytics.plans.early_warning import current_model, early_warning_watchlist, labelled_rows, model_labels
-from cohort_analytics.schema import CATEGORICAL_FEATURES, ID_COLUMN, NUMERIC_FEATURES
+from cohort_analytics.schema import CATEGORICAL_FEATURES, ID_COLUMN, LABEL_COLUMN, NUMERIC_FEATURES
 from cohort_analytics.sources.tables import read_table
 
 BANDS = 10
@@ -103,3 +111,33 @@ def watchlist_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     students = read_table(spark, data_dir, "new_cohort").select(ID_COLUMN, *FEATURES).join(listed, ID_COLUMN)
     passing = labelled_rows(spark, data_dir).where(F.col(LABEL_TEXT) == "Pass")
     return explain_risk(current_model(spark, data_dir), students, typical_values(passing))
+
+
+def watchlist_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students without a result, and those of them on the watchlist, per parental education and gender."""
+    gender = F.lower(F.trim("gender"))
+    full = F.when(gender == "f", "female").when(gender == "m", "male").otherwise(gender)
+    pending = read_table(spark, data_dir, "new_cohort").where(normalized_label(LABEL_COLUMN).isNull())
+    listed = early_warning_watchlist(spark, data_dir).select(ID_COLUMN, F.lit(True).alias("at_risk"))
+    groups = [nan_to_null(F.col("parental_education_level")).alias("parental_education_level"), full.alias("gender")]
+    return pending.join(listed, ID_COLUMN, "left").groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("pending_students"), F.count("at_risk").alias("at_risk_students")
+    )
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All candidate classifiers on the same hold-out, best first: the table the trainer picks its winner from."""
+    selection = train_and_select(labelled_rows(spark, data_dir))
+    try:
+        sizes = [row["count"] for row in selection.prepared.test.groupBy(LABEL_TEXT).count().collect()]
+        board = leaderboard(spark, selection, with_selected=False)
+    finally:
+        selection.prepared.release()
+    order = F.array_position(F.array(*map(F.lit, CANDIDATE_ORDER)), F.col("model"))
+    # One row per candidate.
+    rank = F.row_number().over(Window.orderBy(F.desc("weighted_recall"), F.desc_nulls_last("auc"), order))
+    return board.select(
+        "model", "accuracy", "weighted_precision", "weighted_recall", "f1", "auc",
+        F.lit(sum(sizes)).cast("long").alias("holdout_rows"), F.lit(max(sizes) / sum(sizes)).alias("majority_share"),
+        rank.alias("model_rank"),
+    )

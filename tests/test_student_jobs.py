@@ -91,6 +91,19 @@ def test_watchlist_and_accuracy_follow_the_predictions(spark, small_dir):
     assert [(r["pass_probability"], r["student_id"], r["watch_rank"]) for r in listed] == [(*r, k) for k, r in enumerate(risky, 1)]
 
 
+def test_watchlist_groups_and_model_ranks(spark, small_dir):
+    groups = risk_review.watchlist_by_group(spark, small_dir).collect()
+    scored = early_warning.predict_pass_fail(spark, small_dir)
+    assert sum(r["at_risk_students"] for r in groups) == early_warning.early_warning_watchlist(spark, small_dir).count()
+    assert sum(r["pending_students"] for r in groups) == scored.where("actual_pass_fail is null").count()
+    assert all(r["at_risk_students"] <= r["pending_students"] for r in groups) and {r["gender"] for r in groups} <= {"female", "male", None}
+    ranked = risk_review.model_comparison(spark, small_dir).orderBy("model_rank").collect()
+    selected = early_warning.train_early_warning_model(spark, small_dir).where("selected").first()["model"]
+    sizes = dict(early_warning.train_test_split(spark, small_dir).collect())
+    assert ranked[0]["model"] == selected and len(ranked) == 4
+    assert all(r["accuracy"] > r["majority_share"] and r["holdout_rows"] == sizes["test"] for r in ranked)
+
+
 def test_income_medians_and_published_records(spark, small_dir):
     raw = [r.asDict() for r in spark.read.parquet(f"{small_dir}/student_raw.parquet").distinct().collect()]
     every = spark.read.parquet(f"{small_dir}/student_raw.parquet").collect()
