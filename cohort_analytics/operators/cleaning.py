@@ -5,7 +5,8 @@ order. Group statistics are aggregated (map-side combined) and joined back
 on the group key; a statistics table has one row per distinct key, and
 adaptive execution broadcasts it when it is small. The fallback for rows
 that found no group value is a one-row aggregate joined on a constant key,
-so operators stay lazy and compose inside streaming micro-batches.
+so operators stay lazy and compose inside streaming micro-batches. Only exact
+medians start jobs at once: they write the counts they are computed from.
 """
 
 from __future__ import annotations
