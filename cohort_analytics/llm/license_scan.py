@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -9,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_analytics.llm.common import documents
+from cohort_analytics.llm.license_texts import SHORT_NOTICES, SPDX_IDS, WHOLE_TEXTS
 
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Pairs of these words stand in any prose and don't vote.
 COMMON = set("a and any by for from in is of on or that the this to under with".split())
-#: Words that may be missing from a notice or stand in it besides; diagonals this close are one notice.
-SLACK = 4
 COVERAGE = 0.7
+#: Diagonals whose starts, times their notice's stride, lie this close are one notice.
+REACH = 1_000_000
+#: An index of up to so many word pairs is sent to all tasks; a larger one is joined by shuffling.
+BROADCAST_PAIRS = 200_000
 #: Words that make another licence of the same wording, in their different spellings.
 TRAITS = {
     "lesser": "lesser",
@@ -29,33 +33,27 @@ NUMBERS = {f"{v}{digit}": str(digit) for v in ("", "v") for digit in range(10)}
 
 
 class Notice(NamedTuple):
-    """A wording to look for. An exact one counts at every place where all its words stand in a row."""
+    """A wording to look for, of any length. An exact one counts at every place where all its words stand in a row."""
 
     label: str
-    words: str
+    text: str
     exact: bool = False
 
+    def words(self) -> list[str]:
+        return re.sub(BREAK, " ", self.text.lower()).split()
+
+    def slack(self) -> int:
+        """How many words in all may be missing from the notice or stand in it besides."""
+        return 0 if self.exact else 2 + len(self.words()) // 8
+
 
 NOTICES = (
     Notice("cc-by", "cc by", exact=True),
     Notice("gpl", "general public license", exact=True),
     Notice("reserved", "all rights reserved", exact=True),
-    Notice("apache-2.0", "licensed under the apache license version 2 0"),
-    Notice("apache-2.0", "licensed under the apache license 2 0"),
-    Notice("mit", "released under the mit license"),
-    Notice("mit", "licensed under the mit license"),
-    Notice("mit", "distributed under the mit license"),
-    Notice("mit", "available under the mit license"),
-    Notice("mit", "licensed under mit"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Notice("gpl-3.0", "licensed under the gnu general public license version 3"),
-    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-           "general public license"),
-    Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    Notice("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    Notice("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
-    Notice("cc-by-4.0", "creative commons attribution 4 0 international license"),
+    *(Notice(label, text) for label, text in SHORT_NOTICES),
+    *(Notice(label, text) for label, text in WHOLE_TEXTS.items()),
+    *(Notice(name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_IDS),
 )
 
 
@@ -69,15 +67,20 @@ def words_of(text: str) -> Column:
 
 
 def _index(spark: SparkSession, notices: Iterable[Notice]) -> DataFrame:
-    """One row for each voting word pair of each notice; its size is that of the notices."""
+    """One row for each voting word pair of each notice; its size is that of the notices.
+
+    Starts that differ by the notice's slack at most differ by REACH at most when multiplied by ``stride``.
+    """
     rows = []
     for number, notice in enumerate(notices):
-        words = notice.words.split()
+        words, slack = notice.words(), notice.slack()
         places = [k for k in range(len(words) - 1) if not {words[k], words[k + 1]} <= COMMON]
-        for bit, k in enumerate(places):
-            rows.append((f"{words[k]} {words[k + 1]}", number, notice.label, notice.exact, k, 1 << bit, len(places)))
-    schema = "pair string, notice int, label string, exact boolean, place int, vote long, votes int"
-    return spark.createDataFrame(rows, schema).withColumn("pair_hash", F.xxhash64("pair"))
+        stride = REACH // slack if slack else REACH + 1
+        for k in places:
+            rows.append((f"{words[k]} {words[k + 1]}", number, notice.label, notice.exact, k, stride, len(places)))
+    schema = "pair string, notice int, label string, exact boolean, place int, stride long, votes int"
+    index = spark.createDataFrame(rows, schema).withColumn("pair_hash", F.xxhash64("pair"))
+    return F.broadcast(index) if len(rows) <= BROADCAST_PAIRS else index
 
 
 def _telling(words: Column) -> Column:
@@ -92,7 +95,7 @@ def _terms(spark: SparkSession, notices: Iterable[Notice]) -> DataFrame:
     """The number of words, the traits and the version of each notice."""
     rows = []
     for number, notice in enumerate(notices):
-        words = notice.words.split()
+        words = notice.words()
         traits = sorted({TRAITS[word] for word in words if word in TRAITS})
         rows.append((number, len(words), traits, [NUMBERS[word] for word in words if word in NUMBERS]))
     return spark.createDataFrame(rows, "notice int, size int, traits array<string>, version array<string>")
@@ -116,9 +119,10 @@ def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice]
     """The notices found: key, content (a hash of the text), label, exact, first word, and score (share of its votes).
 
     Every word pair of a document that a notice holds votes for the diagonal on which the
-    notice would start. For inexact notices, neighbouring diagonals are merged, which allows
-    for added and missing words, and the share of distinct votes must reach COVERAGE. An exact
-    notice needs every vote on one diagonal. Pairs are joined by hash and compared as text.
+    notice would start. Neighbouring diagonals are merged as far as the notice's slack reaches,
+    so a span is never longer than the notice and its slack. The share of distinct votes must
+    reach COVERAGE. An exact notice needs every vote on one diagonal. Pairs are joined by hash
+    and compared as text. Of overlapping spans of a notice the best one counts.
     Then the words of each inexact span are compared with the notice: its version and the words
     that make another licence, such as "lesser" or "noncommercial", must agree.
     Rows that repeat key and text count once, and so do wordings of one licence that start at the same word.
@@ -128,33 +132,38 @@ def find_notices(docs: DataFrame, key: str, text: str, notices: Iterable[Notice]
     following = F.slice("words", F.lit(2), F.size("words"))
     pairs = F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))
     placed = words.select("key", "content", F.posexplode(pairs).alias("at", "pair"))
-    index = F.broadcast(_index(docs.sparkSession, notices))
-    voted = placed.withColumn("pair_hash", F.xxhash64("pair")).join(index, ["pair_hash", "pair"])
+    voted = placed.withColumn("pair_hash", F.xxhash64("pair")).join(_index(docs.sparkSession, notices), ["pair_hash", "pair"])
     group = ["key", "content", "notice"]
-    diagonals = voted.groupBy(*group, "label", "exact", "votes", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.bit_or("vote").alias("seen"), F.min("at").alias("from"), F.max("at").alias("to")
+    kind = ["label", "exact", "votes", "stride"]
+    diagonals = voted.groupBy(*group, *kind, (F.col("at") - F.col("place")).alias("start")).agg(
+        F.collect_set("place").alias("seen"), F.min("at").alias("from"), F.max("at").alias("to")
     )
-    order = Window.partitionBy(*group).orderBy("start")
-    apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -1_000_000).over(order) > SLACK)
-    merged = (
-        diagonals.withColumn("apart", apart.cast("int"))
+    order = Window.partitionBy(*group).orderBy(F.col("start") * F.col("stride"))
+    near = order.rangeBetween(0, REACH)
+    spans = diagonals.select(
+        *group,
+        *kind,
+        "start",
+        (F.size(F.array_distinct(F.flatten(F.collect_list("seen").over(near)))) / F.col("votes")).alias("score"),
+        F.min_by("start", "from").over(near).alias("first"),
+        F.max_by("start", "to").over(near).alias("last"),
+    ).where(F.when(F.col("exact"), F.col("score") == 1).otherwise(F.col("score") >= COVERAGE))
+    apart = (F.col("start") - F.lag("start").over(order)) * F.col("stride") > REACH
+    narrow = F.struct("score", -F.abs(F.col("last") - F.col("first")), -F.col("start"))
+    best = F.max_by(F.struct("score", "first", "last"), narrow).alias("best")
+    found = (
+        spans.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("apart").over(order))
-        .groupBy(*group, "label", "exact", "votes", "run")
-        .agg(
-            F.min("start").alias("start"),
-            F.bit_or("seen").alias("seen"),
-            F.min_by("start", "from").alias("first"),
-            F.max_by("start", "to").alias("last"),
-        )
+        .groupBy(*group, "label", "exact", "run")
+        .agg(best)
+        .select(*group, "label", "exact", "best.*")
+        .join(F.broadcast(_terms(docs.sparkSession, notices)), "notice")
     )
-    score = F.bit_count("seen") / F.col("votes")
-    found = merged.withColumn("score", score).where(F.when(F.col("exact"), score == 1).otherwise(score >= COVERAGE))
-    found = found.join(F.broadcast(_terms(docs.sparkSession, notices)), "notice")
     # Only the telling words travel to the spans, not the texts.
     marked = words.select(F.col("key").alias("of"), F.col("content").alias("text"), _telling(F.col("words")).alias("marks"))
     same = found["key"].eqNullSafe(marked["of"]) & (found["content"] == marked["text"])
     verified = found.join(marked, same).where(F.col("exact") | _agrees())
-    start = F.greatest("start", F.lit(0)).alias("start")
+    start = F.greatest("first", F.lit(0)).alias("start")
     return verified.groupBy(F.col("key").alias(key), "content", "label", "exact", start).agg(F.max("score").alias("score"))
 
 
