@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.llm.common import documents
+from cohort_analytics.sources.tables import path_exists
 
 
 class Rule(NamedTuple):
@@ -97,6 +98,17 @@ def scan_unseen(versions: DataFrame, text: str, ledger: DataFrame | None = None,
     return blobs.dropDuplicates(["blob"]).select("blob", F.lit(version).alias("rules_version"), spans)
 
 
+def update_ledger(versions: DataFrame, text: str, folder: str, rules=RULES) -> DataFrame:
+    """Scans the texts that the ledger in ``folder`` lacks, adds them to it, and returns the whole ledger.
+
+    The folder must be shared by all executors. Runs at the same time may both add a text; it is returned once.
+    """
+    spark = versions.sparkSession
+    ledger = spark.read.parquet(folder) if path_exists(spark, folder) else None
+    scan_unseen(versions, text, ledger, rules).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).dropDuplicates(["blob", "rules_version"])
+
+
 def findings_by_path(versions: DataFrame, path: str, text: str, ledger: DataFrame, rules=RULES) -> DataFrame:
     """The spans of every version: path, blob and spans, which are empty for a text without secrets."""
     found = ledger.where((F.col("rules_version") == rules_version(rules)) & (F.size("spans") > 0))
@@ -131,10 +143,14 @@ def _count(kind: str) -> Column:
     return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets of every document: counts of the common kinds, a digest of their places, and all places."""
+def secret_findings(spark: SparkSession, folder: str, ledger_folder: str | None = None) -> DataFrame:
+    """The secrets of every document: counts of the common kinds, a digest of their places, and all places.
+
+    With a ``ledger_folder``, texts that an earlier run scanned by the same rules are not scanned again.
+    """
     docs = documents(spark, folder)
-    found = findings_by_path(docs, "doc_id", "text", scan_unseen(docs, "text"))
+    ledger = update_ledger(docs, "text", ledger_folder) if ledger_folder else scan_unseen(docs, "text")
+    found = findings_by_path(docs, "doc_id", "text", ledger)
     common = F.filter("spans", lambda x: x["kind"].isin("assign", "access", "hex"))
     counts = [_count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     digest = F.sha2(_listed(common).cast("binary"), 256).alias("base_sha256")
