@@ -22,6 +22,7 @@ from cohort_analytics.ml.training import (
     LABEL_TEXT,
     METRICS,
     PREDICTED_TEXT,
+    Selection,
     coefficients,
     fit_candidate,
     hash_split,
@@ -35,7 +36,7 @@ from cohort_analytics.ml.training import (
 )
 from cohort_analytics.operators.quantiles import global_row_number
 from cohort_analytics.plans.ingest import message_source
-from cohort_analytics.plans.zone import clean_for_training
+from cohort_analytics.plans.zone import clean_for_training, label_counts
 from cohort_analytics.schema import ID_COLUMN, LABEL_COLUMN
 from cohort_analytics.session import new_run_dir, shared_dir
 from cohort_analytics.sources.tables import read_table, table_path
@@ -109,32 +110,58 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def train_early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trainer job: fit four candidates, pick the best, explain and save it; returns the leaderboard."""
+    """Trainer job: fit four candidates, pick the best, explain and save it; returns the leaderboard.
+
+    What the model learnt from and how it judges is stored with it, see :func:`training_report`.
+    """
     selection = train_and_select(labelled_rows(spark, data_dir))
     try:
         board = leaderboard(spark, selection)
-        winner = selection.winner
-        scored = winner.model.transform(selection.prepared.test)
-        for r in confusion_counts(scored, LABEL_TEXT, PREDICTED_TEXT).orderBy("actual", "predicted").collect():
-            log.info("confusion %s -> %s: %d", r["actual"], r["predicted"], r["n"])
-        names = selection.prepared.slot_names
-        for rank, feature, value, *rest in (importances(winner.model, names) or coefficients(
-                winner.model, names, selection.prepared.labels)):
-            log.info("%d %s %.5f %s", rank, feature, value, rest[0] if rest else "")
         path = save_model(selection.full_model(), model_root(spark, data_dir))
-        log.info("saved %s to %s", winner.name, path)
+        log.info("saved %s to %s", selection.winner.name, path)
+        store_report(selection, read_table(spark, data_dir, "clean_records"), path)
         return board.persist()
     finally:
         selection.prepared.release()
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The latest model trained on the folder's present clean zone; an error when none is saved."""
-    root = model_root(spark, data_dir)
-    path = latest_model_path(spark, root)
+REPORT_TABLES = ("labels", "confusion", "strongest_features")
+
+
+def store_report(selection: Selection, zone: DataFrame, path: str) -> None:
+    """Stores the report tables in the new model's folder."""
+    prepared, model = selection.prepared, selection.winner.model
+    strongest = importances(model, prepared.slot_names) or coefficients(model, prepared.slot_names, prepared.labels)
+    rows = [(rank, feature, value, *(rest or [None])) for rank, feature, value, *rest in strongest]
+    tables = (
+        label_counts(zone),
+        confusion_counts(model.transform(prepared.test), LABEL_TEXT, PREDICTED_TEXT),
+        zone.sparkSession.createDataFrame(rows, "feature_rank int, feature string, weight double, favours string"),
+    )
+    for name, table in zip(REPORT_TABLES, tables, strict=True):
+        table.write.parquet(f"{path}/report/{name}")
+
+
+def training_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """What the trainer reports on the latest model.
+
+    ``labels`` has the rows per raw and normalised label, ``confusion`` the hold-out's rows per actual and
+    predicted outcome, and ``strongest_features`` the top importances, or coefficients with the outcome they favour.
+    """
+    path = _latest_path(spark, data_dir)
+    return {name: spark.read.parquet(f"{path}/report/{name}") for name in REPORT_TABLES}
+
+
+def _latest_path(spark: SparkSession, data_dir: str) -> str:
+    path = latest_model_path(spark, model_root(spark, data_dir))
     if path is None:
         raise FileNotFoundError(f"no model for the present rows of {data_dir}; run train_early_warning_model first")
-    return PipelineModel.load(path)
+    return path
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The latest model trained on the folder's present clean zone; an error when none is saved."""
+    return PipelineModel.load(_latest_path(spark, data_dir))
 
 
 def current_model(spark: SparkSession, data_dir: str) -> PipelineModel:

@@ -13,7 +13,15 @@ from cohort_analytics.ml.training import (
     save_model,
     train_and_select,
 )
-from cohort_analytics.plans.early_warning import labelled_rows, model_root, saved_model, score, train_test_split
+from cohort_analytics.plans.early_warning import (
+    labelled_rows,
+    model_root,
+    saved_model,
+    score,
+    store_report,
+    train_test_split,
+    training_report,
+)
 from cohort_analytics.sources.tables import read_table
 
 
@@ -95,3 +103,19 @@ def test_scoring_needs_a_model_of_the_present_rows(spark, small_dir, selection,
     changed.write.mode("overwrite").parquet(f"{folder}/clean_records.parquet")
     with pytest.raises(FileNotFoundError):
         saved_model(spark, folder)
+
+
+def test_report_is_kept_with_the_model(spark, small_dir, selection):
+    path = save_model(selection.full_model(), model_root(spark, small_dir))
+    zone = read_table(spark, small_dir, "clean_records")
+    store_report(selection, zone, path)
+    report = training_report(spark, small_dir)
+    confusion = report["confusion"].collect()
+    right = sum(row["n"] for row in confusion if row["actual"] == row["predicted"])
+    assert right / sum(row["n"] for row in confusion) == pytest.approx(selection.winner.metrics["accuracy"])
+    sums = {row["kind"]: row["n"] for row in report["labels"].groupBy("kind").agg(F.sum("n").alias("n")).collect()}
+    assert sums == {"raw": zone.count(), "normalised": zone.count()}
+    ranked = report["strongest_features"].orderBy("feature_rank").collect()
+    weights = [abs(row["weight"]) for row in ranked]
+    assert [row["feature_rank"] for row in ranked] == list(range(1, 16)) and weights == sorted(weights, reverse=True)
+    assert {row["feature"] for row in ranked} <= set(selection.prepared.slot_names)
