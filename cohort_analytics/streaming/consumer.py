@@ -29,7 +29,7 @@ from cohort_analytics.operators.cleaning import (
     rescale_percent,
 )
 from cohort_analytics.schema import AUDIT_COLUMNS, CLAMP_RANGES, ID_COLUMN, LABEL_COLUMN, RECORD_COLUMNS, SCORE_COLUMNS
-from cohort_analytics.sources.messages import decode_payload, value_text, with_validation
+from cohort_analytics.sources.messages import decode_payload, payload_fields, value_text, with_validation
 from cohort_analytics.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,16 @@ def decode_batch(envelopes: DataFrame) -> DataFrame:
     return decoded.select(ID_COLUMN, *RECORD_COLUMNS, F.col("timestamp").alias("kafka_received_at"))
 
 
+def checked_batch(envelopes: DataFrame) -> DataFrame:
+    """Each envelope's place, time, typed fields and ``reason``; the value's text only where it fails validation.
+
+    A batch is read several times, so it is kept in this form, without the values as they were sent.
+    """
+    checked = with_validation(envelopes)
+    text = F.when(F.col("reason").isNotNull(), value_text("value")).alias("value_text")
+    return checked.select("topic", "partition", "offset", "timestamp", "reason", text, *payload_fields(checked))
+
+
 def prepare_microbatch(decoded: DataFrame) -> DataFrame:
     """Drop business duplicates, read attendance above 1 as a percentage, clamp ranges."""
     base = dedup_business(decoded, AUDIT_COLUMNS)
@@ -164,20 +174,20 @@ def make_batch_handler(
         if batch.isEmpty():
             return
         processed_at = dt.datetime.now(dt.timezone.utc)
-        checked = with_validation(batch).persist()
+        checked = checked_batch(batch).persist()
         base = cleaned = None
         try:
             bad = checked.where(F.col("reason").isNotNull())
             if bad_messages == "fail" and not bad.isEmpty():
                 raise BadMessages(f"batch {batch_id} holds messages that fail validation")
             write_batch(
-                bad.select("topic", "partition", "offset", "timestamp", "reason",
-                           value_text("value").alias("value_text")),
+                bad.select("topic", "partition", "offset", "timestamp", "reason", "value_text"),
                 paths.quarantine,
                 batch_id,
             )
             good = checked.where(F.col("reason").isNull()) if bad_messages == "quarantine" else checked
-            base = prepare_microbatch(decode_batch(good)).persist()
+            records = good.select(ID_COLUMN, *RECORD_COLUMNS, F.col("timestamp").alias("kafka_received_at"))
+            base = prepare_microbatch(records).persist()
             cleaned = fill_microbatch(base, processed_at).persist()
             write_batch(cleaned, paths.clean, batch_id)
             write_batch(batch_summary(cleaned, batch_id).drop("batch_id"), paths.metrics, batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohort_analytics.plans import ingest
 from cohort_analytics.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
 from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages
-from cohort_analytics.streaming.consumer import BadMessages, make_batch_handler, run_consumer, ZonePaths
+from cohort_analytics.streaming.consumer import BadMessages, checked_batch, make_batch_handler, run_consumer, ZonePaths
 from cohort_analytics.streaming.transport import FileTopic
 
 GOOD = {"student_id": 1, "gender": "Female", "age": 18.0, "parental_education_level": 4.0, "family_income": 40000.0,
@@ -36,6 +36,13 @@ def _msg(**changes):
     return json.dumps({k: v for k, v in rec.items() if v is not None})
 
 
+def test_a_checked_batch_keeps_only_the_text_of_bad_messages(spark):
+    checked = checked_batch(_envelopes(spark, [_msg(comment="long " * 1000), "{bad"]))
+    assert not {"key", "value"} & set(checked.columns)
+    kept = {row["offset"]: (row["reason"], row["value_text"], row["student_id"]) for row in checked.collect()}
+    assert kept == {0: (None, None, 1), 1: ("not_object", "{bad", None)}
+
+
 def test_decode_keeps_good_fields_and_nulls_bad_ones(spark):
     values = [
         _msg(),
