@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cohort_analytics.ml.training import (
     CANDIDATE_ORDER,
     LABEL_TEXT,
+    PREDICTED_TEXT,
     TASKS_PER_CORE,
+    evaluate,
     hash_split,
     prepare,
     save_model,
@@ -108,6 +110,21 @@ def test_training_vectors_lie_in_few_partitions(spark, small_dir):
             spark.conf.set(name, value)
 
 
+def test_metrics_score_each_row_once(spark):
+    scored_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def predict(chance):
+        scored_rows.add(1)
+        return "Pass" if chance >= 0.5 else "Fail"
+
+    rows = [("Pass", 0.9), ("Pass", 0.4), ("Fail", 0.6), ("Fail", 0.1)]
+    frame = spark.createDataFrame(rows, f"{LABEL_TEXT} string, pass_probability double")
+    metrics = evaluate(frame.withColumn(PREDICTED_TEXT, predict("pass_probability")), ["Pass", "Fail"])
+    assert scored_rows.value == len(rows)
+    assert metrics["accuracy"] == 0.5 and metrics["auc"] == 0.75
+
+
 def test_scoring_needs_a_model_of_the_present_rows(spark, small_dir, selection, scratch):
     folder = f"{scratch}/own-zone"
     rows = read_table(spark, small_dir, "clean_records")
