@@ -305,3 +305,23 @@ def test_summaries_keep_columns_without_values(spark):
     numbers = {r["column_name"]: (r["n"], r["q50"]) for r in describe_numeric(df, ["a", "b"]).collect()}
     assert numbers == {"a": (2, 2.0), "b": (0, None)}
     assert [tuple(r) for r in describe_text(df, ["t"]).collect()] == [("t", 0, 0, None, None)]
+
+
+@pytest.mark.parametrize("fill", [
+    lambda df: fill_group_means(df, ["v"], "k"),
+])
+def test_rows_of_one_large_group_are_filled_in_many_tasks(spark, fill):
+    rows = spark.range(4000).select("id", F.lit("same").alias("k"), F.lit(None).cast("double").alias("v"), F.lit(2.0).alias("w"))
+    rows = rows.unionByName(spark.createDataFrame([(-1, "same", 7.0, 2.0)], rows.schema))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        filled = fill(rows).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(filled) == 4001 and {r["v"] for r in filled} == {7.0}
+    tasks = [r["task"] for r in filled]
+    assert max(map(tasks.count, set(tasks))) < 2000
