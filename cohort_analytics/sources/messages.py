@@ -22,6 +22,8 @@ _CORRUPT = "_corrupt_record"
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _JSON_OPTIONS = {**_STRICT, "columnNameOfCorruptRecord": _CORRUPT}
 _PARSE_SCHEMA = T.StructType(list(ID_RECORD_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+# An object without inner braces and without text around it.
+_FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*+\}[ \t\r\n]*\z"
 _PARSED = "_payload"
 _OK = "_is_object"
 
@@ -37,16 +39,20 @@ def parse_values(df: DataFrame, value: str = "value") -> DataFrame:
 
     The value is parsed once per message. Later projections only read fields
     of the struct column, and Spark does not inline an expensive expression
-    that is read many times, so the parse is not repeated per field.
+    that is read many times, so the parse is not repeated per field. Only values with
+    inner braces or faulty fields are parsed again, to see whether they are one object.
     """
     if _PARSED in df.columns:
         return df
     text = value_text(value)
     # As the only element of an array, an object can't be followed by other text.
     objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
-    single = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull()
-    ok = F.coalesce(F.is_valid_utf8(F.col(value).cast("string")) & single, F.lit(False))
-    return df.select("*", F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias(_PARSED), ok.alias(_OK))
+    # Named once: Spark computes an expression that occurs twice for every row, needed or not.
+    single = F.transform(objects, lambda o: o.isNotNull()) == F.array(F.lit(True))
+    parsed = df.select("*", F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS).alias(_PARSED))
+    flat = text.rlike(_FLAT_OBJECT) & F.col(f"{_PARSED}.{_CORRUPT}").isNull()
+    ok = F.coalesce(F.is_valid_utf8(F.col(value).cast("string")) & F.when(flat, F.lit(True)).otherwise(single), F.lit(False))
+    return parsed.select("*", ok.alias(_OK))
 
 
 def payload_fields(parsed: DataFrame) -> list[Column]:

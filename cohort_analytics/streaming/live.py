@@ -102,15 +102,34 @@ def score_messages(
     """Scores each message once, as it arrives, and returns all scores stored under ``root``.
 
     ``score`` applies the model to cleaned records. Attendance and sleep are brought
-    into range as the consumer does. Messages that hold no JSON object are left out. Spark's
-    file sink stores a batch whole or not at all, so a restart neither loses nor repeats scores.
+    into range as the consumer does. Messages that hold no JSON object are left out.
+    The stored scores tell which messages came before, so no state is kept in memory.
+    A batch looks only at those between its own smallest and largest offset. A retried
+    batch replaces its own scores, so a restart neither loses nor repeats any.
     """
-    parsed = parse_values(source.read_stream(spark)).where("_is_object")
-    records = parsed.select(*MESSAGE_KEY, *payload_fields(parsed)).dropDuplicates(MESSAGE_KEY)
-    cleaned = clamp_ranges(rescale_percent(records, "attendance_rate"), CLAMP_RANGES)
-    scored = score(model, cleaned).select(
-        *MESSAGE_KEY, ID_COLUMN, "predicted_pass_fail", "pass_probability", "actual_pass_fail"
-    )
-    writer = scored.writeStream.format("parquet").option("path", f"{root}/scores")
-    writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return spark.read.schema(scored.schema).parquet(f"{root}/scores")
+    path = f"{root}/batch_scores"
+
+    def score_records(parsed: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        parsed = parsed.where("_is_object")
+        records = parsed.select(*MESSAGE_KEY, *payload_fields(parsed)).dropDuplicates(MESSAGE_KEY)
+        if before is not None:
+            records = records.join(before.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        cleaned = clamp_ranges(rescale_percent(records, "attendance_rate"), CLAMP_RANGES)
+        return score(model, cleaned).select(
+            *MESSAGE_KEY, ID_COLUMN, "predicted_pass_fail", "pass_probability", "actual_pass_fail"
+        )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if batch_id > 0 and path_exists(spark, path):
+            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+            stored = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+            before = stored.where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+        write_batch(score_records(parse_values(batch), before), path, batch_id)
+
+    messages = source.read_stream(spark)
+    scored = score_records(parse_values(spark.createDataFrame([], messages.schema)))
+    schema = ", ".join(f"{name} {kind}" for name, kind in scored.dtypes)
+    writer = messages.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(schema).parquet(path).drop("batch_id") if path_exists(spark, path) else scored

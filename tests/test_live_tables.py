@@ -12,6 +12,7 @@ import pytest
 
 from cohort_analytics.plans import early_warning
 from cohort_analytics.schema import ENVELOPE_SCHEMA, RECORD_COLUMNS
+from cohort_analytics.sources.tables import folder_names
 from cohort_analytics.streaming.live import hourly_outcomes, latest_records, read_live_table, score_messages, update_live_table
 from cohort_analytics.streaming.transport import FileTopic
 
@@ -108,6 +109,17 @@ def test_stream_scores_equal_batch_scores(spark, scratch, small_dir):
     assert whole.where("pass_probability is null").isEmpty()
 
 
+def test_messages_delivered_again_later_are_scored_once_without_kept_state(spark, scratch, small_dir, deliveries):
+    model = early_warning.current_model(spark, small_dir)
+    topic = FileTopic(f"{scratch}/topic")
+    for low, high in ((0, 70), (40, 120), (0, len(deliveries))):
+        spark.createDataFrame(deliveries[low:high], ENVELOPE_SCHEMA).write.mode("append").parquet(topic.path)
+        scores = score_messages(spark, topic, f"{scratch}/scores", early_warning.score, model)
+    expected = {m[2:5] for m in deliveries if m[1].startswith(b"{") and m[1] != b"{bad"}
+    assert sorted(tuple(r)[:3] for r in scores.collect()) == sorted(expected)
+    assert "state" not in folder_names(spark, f"{scratch}/scores/checkpoint")
+
+
 def test_scoring_without_a_model_fails(spark, scratch):
     spark.createDataFrame([(1.0, "Pass")], "age double, pass_fail string").write.parquet(f"{scratch}/clean_records.parquet")
     with pytest.raises(FileNotFoundError):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.plans import ingest
 from cohort_analytics.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
-from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages
+from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages, with_validation
 from cohort_analytics.streaming.consumer import BadMessages, checked_batch, make_batch_handler, run_consumer, ZonePaths
 from cohort_analytics.streaming.transport import FileTopic
 
@@ -195,3 +195,12 @@ def test_missing_stress_takes_its_band_median(spark, small_dir):
         known = sorted(v for v in values if v is not None)
         expected = Counter(known) + Counter({known[(len(known) + 1) // 2 - 1]: len(values) - len(known)})
         assert Counter(filled[band]) == expected
+
+
+def test_only_single_objects_count_as_objects(spark):
+    """All values are made up for the test."""
+    good = ['{}', ' {"age": 1}\n', '{"age": "x"}', '{"age": 1, "other": {"b": "}{"}}', '{"gender": "}{"}']
+    bad = ['{"age": 1}{"age": 2}', '{"age": 1} x', '{"age": 1}\f', '{"age": 1}\u2028', '[{"age": 1}]', "null", "", '{"age": 1', '{"x": tru}']
+    rows = spark.createDataFrame([(v, bytearray(v.encode())) for v in good + bad], "text string, value binary")
+    reasons = {r["text"]: r["reason"] for r in with_validation(rows).collect()}
+    assert [v for v in good + bad if reasons[v] == "not_object"] == bad
