@@ -309,6 +309,7 @@ def test_summaries_keep_columns_without_values(spark):
 
 @pytest.mark.parametrize("fill", [
     lambda df: fill_group_means(df, ["v"], "k"),
+    lambda df: fill_group_medians(df, {"v": "k", "w": "k"}, approximate=True),
 ])
 def test_rows_of_one_large_group_are_filled_in_many_tasks(spark, fill):
     rows = spark.range(4000).select("id", F.lit("same").alias("k"), F.lit(None).cast("double").alias("v"), F.lit(2.0).alias("w"))
