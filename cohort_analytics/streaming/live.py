@@ -7,6 +7,7 @@ retried batch replaces its own rows.
 
 State grows with the number of messages, because a message may be delivered
 again at any time. For large topics, set the session's state store to RocksDB.
+Scores of messages are kept without state, see :func:`score_messages`.
 """
 
 from __future__ import annotations
