@@ -55,11 +55,13 @@ def decode_batch(envelopes: DataFrame) -> DataFrame:
 def checked_batch(envelopes: DataFrame) -> DataFrame:
     """Each envelope's place, time, typed fields and ``reason``; the value's text only where it fails validation.
 
-    A batch is read several times, so it is kept in this form, without the values as they were sent.
+    A batch is read several times, so it is kept in this form, without the values as they were sent. Well
+    compressed files give few tasks many messages, so the rows are dealt evenly among partitions.
     """
     checked = with_validation(envelopes)
     text = F.when(F.col("reason").isNotNull(), value_text("value")).alias("value_text")
-    return checked.select("topic", "partition", "offset", "timestamp", "reason", text, *payload_fields(checked))
+    kept = checked.select("topic", "partition", "offset", "timestamp", "reason", text, *payload_fields(checked))
+    return kept.hint("rebalance")
 
 
 def prepare_microbatch(decoded: DataFrame) -> DataFrame:

@@ -43,6 +43,18 @@ def test_a_checked_batch_keeps_only_the_text_of_bad_messages(spark):
     assert kept == {0: (None, None, 1), 1: ("not_object", "{bad", None)}
 
 
+def test_a_checked_batch_is_dealt_among_tasks(spark):
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        one_task = _envelopes(spark, [_msg(student_id=i % 2) for i in range(400)]).coalesce(1)
+        sizes = Counter(row[0] for row in checked_batch(one_task).select(F.spark_partition_id()).collect())
+    finally:
+        spark.conf.set(merge, before)
+    assert sum(sizes.values()) == 400 and max(sizes.values()) <= 100
+
+
 def test_decode_keeps_good_fields_and_nulls_bad_ones(spark):
     values = [
         _msg(),
