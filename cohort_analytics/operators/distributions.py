@@ -7,41 +7,70 @@ aggregate passes; nothing gathers a column on one machine.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_analytics.functions.numeric import pearson
+from cohort_analytics.functions.numeric import pearson_of_sums
 from cohort_analytics.operators.profiling import long_values
 from cohort_analytics.operators.quantiles import COUNT, quantiles_of_counts, value_counts
 from cohort_analytics.session import written_once
 
 
+#: What is summed up for a column pair: rows with both values, means, and sums of products of deviations.
+MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
+
+
+def _merged(a: Sequence, b: Sequence) -> list:
+    """The moments of two sets of rows together; ``b`` has rows. A constant column keeps exact zeros."""
+    n = a[0] + b[0]
+    share, dx, dy = b[0] / n, b[1] - a[1], b[2] - a[2]
+    apart = a[0] * share
+    sums = [a[3] + b[3] + dx * dx * apart, a[4] + b[4] + dy * dy * apart, a[5] + b[5] + dx * dy * apart]
+    return [n, a[1] + dx * share, a[2] + dy * share, *sums]
+
+
+def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``MOMENTS`` of each column pair as one row per pair and task, over the task's rows with both values."""
+    names = sorted({name for pair in pairs for name in pair})
+    places = [(names.index(x), names.index(y)) for x, y in pairs]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for batch in batches:
+            known = [column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns]
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for k, (i, j) in enumerate(places):
+                both = known[i] & known[j]
+                x, y = values[i][both], values[j][both]
+                if len(x):
+                    # Deviations from a value of the column are exact zeros where it is constant.
+                    dx, dy = x - x[0], y - y[0]
+                    mean_x, mean_y = dx.mean(), dy.mean()
+                    dx, dy = dx - mean_x, dy - mean_y
+                    new = [float(len(x)), x[0] + mean_x, y[0] + mean_y, dx @ dx, dy @ dy, dx @ dy]
+                    found[k] = _merged(found[k], new) if k in found else new
+        columns = [pa.array(list(found), pa.int32())]
+        columns += [pa.array([float(moments[m]) for moments in found.values()], pa.float64()) for m in range(len(MOMENTS))]
+        yield pa.RecordBatch.from_arrays(columns, ["pair_index", *MOMENTS])
+
+    schema = ", ".join(["pair_index int", *(f"{m} double" for m in MOMENTS)])
+    return df.select(*[F.col(c).cast("double").alias(c) for c in names]).mapInArrow(summed, schema)
+
+
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Unrounded Pearson r of each (x, y) column pair as (pair_index, x, y, r) rows.
 
-    Each row is unpivoted into one (pair, x value, y value) row per pair and
-    grouped by pair. The partial aggregate leaves one row per pair in each
-    task, so the shuffle carries len(pairs) rows per partition, and the
-    aggregate stays small enough for whole-stage code generation however
-    many pairs there are.
+    Each task sums up its rows for all pairs, so only one row per pair and
+    task is shuffled and merged, however many rows the table has.
     """
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(k).alias("pair_index"),
-                        F.col(x).cast("double").alias("_x"),
-                        F.col(y).cast("double").alias("_y"),
-                    )
-                    for k, (x, y) in enumerate(pairs)
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
-    r = long.groupBy("pair_index").agg(pearson("_x", "_y").alias("r"))
+    merge = lambda a, b: F.struct(*[v.alias(m) for m, v in zip(MOMENTS, _merged([a[m] for m in MOMENTS], [b[m] for m in MOMENTS]))])
+    nothing = F.struct(*[F.lit(0.0).alias(m) for m in MOMENTS])
+    parts = pair_moments(df, pairs).groupBy("pair_index").agg(F.collect_list(F.struct(*MOMENTS)).alias("parts"))
+    whole = parts.select("pair_index", F.aggregate("parts", nothing, merge).alias("m"))
+    r = whole.select("pair_index", pearson_of_sums(F.col("m.sxy"), F.col("m.sxx"), F.col("m.syy")).alias("r"))
     # Every pair gets a row, with a NULL r when no row has both values; the
     # pair list is as long as the column list, not the data.
     names = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in pairs])
@@ -65,8 +94,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], digits: int | None
     once = pair_correlations(df, pairs)
     if digits is not None:
         once = once.withColumn("r", F.round("r", digits))
-    mirrored = once.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "r")
-    both = once.select("x", "y", "r").unionByName(mirrored)
+    # Two entries of one row, as the two sides of a union would each read the table.
+    entry, mirrored = F.struct("x", "y", "r"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "r")
+    entries = F.when(F.col("x") == F.col("y"), F.array(entry)).otherwise(F.array(entry, mirrored))
+    both = once.select(F.explode(entries).alias("e")).select("e.*")
     order = F.create_map(*[item for c in cols for item in (F.lit(c), F.lit(pos[c]))])
     return both.orderBy(order[F.col("x")], order[F.col("y")])
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from cohort_analytics.operators.cleaning import (
     keep_earliest_audit,
     mean_stat,
 )
-from cohort_analytics.operators.distributions import correlation_matrix, correlations_with, seeded_sample
+from cohort_analytics.operators.distributions import correlation_matrix, correlations_with, pair_correlations, pair_moments, seeded_sample
 from cohort_analytics.operators.profiling import describe_numeric, describe_text
 from cohort_analytics.operators.quantiles import cumulative_counts, exact_quantiles, global_row_number
 from cohort_analytics.plans.notebook import dummy_columns
@@ -326,3 +327,17 @@ def test_rows_of_one_large_group_are_filled_in_many_tasks(spark, fill):
     assert len(filled) == 4001 and {r["v"] for r in filled} == {7.0}
     tasks = [r["task"] for r in filled]
     assert max(map(tasks.count, set(tasks))) < 2000
+
+
+def test_pair_correlations_merge_one_row_per_task(spark):
+    draw = random.Random(5)
+    rows = [(draw.gauss(1e6, 1.0), None if i % 7 == 0 else draw.random(), 0.1, float(i) if i < 1 else None) for i in range(3000)]
+    rows = [(a, b if b is None else b + a - 1e6, c, d) for a, b, c, d in rows]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    pairs = [("a", "b"), ("b", "a"), ("a", "a"), ("a", "c"), ("a", "d")]
+    assert pair_moments(df, pairs).count() <= 5 * len(pairs)
+    r = {row["pair_index"]: row["r"] for row in pair_correlations(df, pairs).collect()}
+    known = [(a, b) for a, b, *_ in rows if b is not None]
+    expected = statistics.correlation(*zip(*known))
+    assert r[0] == pytest.approx(expected, abs=1e-9) and r[1] == pytest.approx(expected, abs=1e-9)
+    assert r[2] == pytest.approx(1.0) and r[3] is None and r[4] is None
