@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohort_analytics.plans import ingest
 from cohort_analytics.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
 from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages, with_validation
+from cohort_analytics.streaming import consumer
 from cohort_analytics.streaming.consumer import BadMessages, checked_batch, make_batch_handler, run_consumer, ZonePaths
 from cohort_analytics.streaming.transport import FileTopic
 
@@ -161,6 +162,33 @@ def test_stream_batches_restart_and_replay(spark, scratch):
     assert {r["batch_id"]: r["count"] for r in final.groupBy("batch_id").count().collect()} == {0: 5, 1: 5, 2: 3}
 
 
+def test_a_resumed_batch_is_dealt_among_tasks(spark, scratch, monkeypatch):
+    topic = FileTopic(f"{scratch}/topic")
+    topic.write(spark.createDataFrame([(_msg(student_id=i),) for i in range(400)], "value string").coalesce(1))
+    largest = []
+
+    def kept(batch):
+        checked = checked_batch(batch)
+        largest.append(max(row["count"] for row in checked.groupBy(F.spark_partition_id()).count().collect()))
+        return checked
+
+    def stop(batch_id):
+        raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(consumer, "checked_batch", kept)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        with pytest.raises(Exception, match="stopped on purpose"):
+            run_consumer(spark, topic, f"{scratch}/consumer", after_write=stop)
+        run_consumer(spark, topic, f"{scratch}/consumer")
+    finally:
+        spark.conf.set(merge, before)
+    assert len(largest) == 2 and max(largest) <= 100
+    assert spark.read.parquet(ZonePaths(f"{scratch}/consumer").clean).count() == 400
+
+
 def test_bad_message_modes(spark, scratch):
     batch = _envelopes(spark, _records(4, 3) + ["{bad", _msg(age="x")])
     keep = ZonePaths(f"{scratch}/keep")
