Compute the group medians of a stream batch once

Symptom: stream_batch_summary read the first rows of every file twice and aggregated the same group medians six times for each batch.
Evidence: Over 950,000 messages it read 983,841 rows in 49 stages, with 42 CPU seconds and 132 MB shuffled. Spark doesn't share a shuffle between joins when it starts from persisted rows.
Fix: The medians are computed in one job and kept until the batch is stored. Whether a batch is empty is asked of its kept rows, not of the source.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1201 -> 931 s, shuffle 1.43 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.99 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4286 -> 2864 s, shuffle 7.90 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 88.23 -> 53.89 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1284 -> 875 s, shuffle 1.43 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 14.75 -> 8.99 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -6,7 +6,8 @@ on the group key; a statistics table has one row per distinct key, and
 adaptive execution broadcasts it when it is small. The fallback for rows
 that found no group value is a one-row aggregate joined on a constant key,
 so operators stay lazy and compose inside streaming micro-batches. Only exact
-medians start jobs at once: they write the counts they are computed from.
+medians, which write the counts they are computed from, and figures that are
+kept for several joins start jobs at once.
 """
 
 from __future__ import annotations
@@ -84,6 +85,11 @@ def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 GROUP_PARTS = 64
 
 
+def _copy_for_parts(figures: DataFrame) -> DataFrame:
+    """Each row of ``figures`` once for every part."""
+    return figures.select("*", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("_part"))
+
+
 def join_group_figures(rows: DataFrame, figures: DataFrame, key: str | Column, figures_key: str) -> DataFrame:
     """Left join of ``rows`` with one row of ``figures`` per group; a NULL key matches a NULL key.
 
@@ -92,7 +98,7 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, key: str | Column, f
     """
     key = F.col(key) if isinstance(key, str) else key
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(GROUP_PARTS)).cast("int")
-    copies = figures.select("*", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))).alias("_part"))
+    copies = figures if "_part" in figures.columns else _copy_for_parts(figures)
     return rows.join(copies, key.eqNullSafe(F.col(figures_key)) & (part == F.col("_part")), "left").drop("_part")
 
 
@@ -114,6 +120,18 @@ def mean_stat(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFr
     return df.groupBy(*by).agg(F.avg(value).alias(name))
 
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _computed_once(figures: DataFrame, keep: Keep | None) -> DataFrame:
+    """Group figures that one plan reads several times; with ``keep`` they are computed now and kept."""
+    if keep is None:
+        return figures
+    figures = keep(figures)
+    figures.count()  # in a job of its own, as each read in a plan would start to compute them
+    return figures
+
+
 def fill_group_means(df: DataFrame, targets: Sequence[str], key: str) -> DataFrame:
     """Fill NULL ``targets`` with their mean over rows of the same ``key``.
 
@@ -185,7 +203,9 @@ def fill_from_groups(
     return out.drop(kname).select(*df.columns)
 
 
-def fill_group_medians(df: DataFrame, keys: Mapping[str, str | Column], approximate: bool = False) -> DataFrame:
+def fill_group_medians(
+    df: DataFrame, keys: Mapping[str, str | Column], approximate: bool = False, keep: Keep | None = None
+) -> DataFrame:
     """Fill NULL and NaN values of several numeric columns with medians of their groups.
 
     ``keys`` names the group of each column: a column or an expression. Rows that
@@ -194,6 +214,8 @@ def fill_group_medians(df: DataFrame, keys: Mapping[str, str | Column], approxim
     ``approximate`` they are existing values whose rank is within a ten-thousandth
     of the middle (the lower of two middle values), from one aggregate for all
     groups and one for the columns. Only rows with a missing value are joined.
+    Spark would aggregate a persisted ``df`` again for each join with approximate medians;
+    with ``keep`` (see ``kept_frames``) they are computed at once and kept.
     """
     keys = {t: F.col(k) if isinstance(k, str) else k for t, k in keys.items() if t in df.columns}
     if not keys:
@@ -205,14 +227,16 @@ def fill_group_medians(df: DataFrame, keys: Mapping[str, str | Column], approxim
     long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     if approximate:
         known = long.where(F.col("slot").isNotNull() & F.col("value").isNotNull())
-        medians = approx_median_stat(known, "value", ["slot"], "median")
+        # Kept with their copies, so that Spark knows how large a broadcast of them would be.
+        medians = _computed_once(_copy_for_parts(approx_median_stat(known, "value", ["slot"], "median")), keep)
     else:
         medians, overall = _exact_medians(long, list(keys))
+        medians = _copy_for_parts(medians)
 
     incomplete = reduce(or_, [v.isNull() for v in value.values()])
     complete, rows = df.where(~incomplete), df.where(incomplete)
     for t in keys:
-        own = medians.select(F.col("slot").alias(f"_slot_{t}"), F.col("median").alias(f"_own_{t}"))
+        own = medians.select(F.col("slot").alias(f"_slot_{t}"), F.col("median").alias(f"_own_{t}"), "_part")
         # A row that has the value asks for no median.
         rows = join_group_figures(rows, own, F.when(value[t].isNull(), slot[t]), f"_slot_{t}")
     partly = {t: F.coalesce(value[t], f"_own_{t}") for t in keys}

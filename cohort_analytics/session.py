@@ -9,6 +9,8 @@ lineage cuts) goes under the folder that the cluster names in
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,3 +74,19 @@ def written_once(rows: DataFrame) -> DataFrame:
     """The rows, computed now and kept in the shared folder, for plans that read them several times."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def kept_frames() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that keeps a frame's rows on the executors, once computed, until the block ends."""
+    kept = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows.persist())
+        return kept[-1]
+
+    try:
+        yield keep
+    finally:
+        for rows in kept:
+            rows.unpersist()

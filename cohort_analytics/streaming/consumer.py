@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from cohort_analytics.functions.binning import open_ended_label
 from cohort_analytics.functions.labels import normalized_label
 from cohort_analytics.operators.cleaning import (
+    Keep,
     clamp_ranges,
     dedup_business,
     fill_group_medians,
     rescale_percent,
 )
 from cohort_analytics.schema import AUDIT_COLUMNS, CLAMP_RANGES, ID_COLUMN, LABEL_COLUMN, RECORD_COLUMNS, SCORE_COLUMNS
+from cohort_analytics.session import kept_frames
 from cohort_analytics.sources.messages import decode_payload, payload_fields, value_text, with_validation
 from cohort_analytics.sources.tables import path_exists
 
@@ -70,19 +72,20 @@ def prepare_microbatch(decoded: DataFrame) -> DataFrame:
     return clamp_ranges(rescale_percent(base, "attendance_rate"), CLAMP_RANGES)
 
 
-def fill_microbatch(base: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
+def fill_microbatch(base: DataFrame, processed_at: dt.datetime | None = None, keep: Keep | None = None) -> DataFrame:
     """Fill income, sleep and stress of a prepared batch and stamp its processing time.
 
     Income is filled by parental education, sleep by age and stress by motivation
     band (NULL motivation is its own band), each with the group's approximate
     median and then that of the partly filled column. ``base`` is read several
-    times, so persist it or write it first. ``source_generated_at`` is the batch's
-    processing time.
+    times, so persist it or write it first; if it is persisted, ``keep`` saves
+    computing the medians again for each join. ``source_generated_at`` is the
+    batch's processing time.
     """
     stamp = F.lit(processed_at) if processed_at else F.current_timestamp()
     band = motivation_band(F.col("motivation_score"))
     keys = {"family_income": "parental_education_level", "sleep_hours": "age", "stress_level": band}
-    out = fill_group_medians(base, keys, approximate=True)
+    out = fill_group_medians(base, keys, approximate=True, keep=keep)
     return out.withColumn("source_generated_at", stamp.cast("timestamp")).select(*CLEAN_COLUMNS)
 
 
@@ -173,12 +176,11 @@ def make_batch_handler(
         raise ValueError("bad_messages is keep, quarantine or fail")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         processed_at = dt.datetime.now(dt.timezone.utc)
-        checked = checked_batch(batch).persist()
-        base = cleaned = None
-        try:
+        with kept_frames() as keep:
+            checked = keep(checked_batch(batch))
+            if checked.isEmpty():  # asked of the kept rows, so the source is read once
+                return
             bad = checked.where(F.col("reason").isNotNull())
             if bad_messages == "fail" and not bad.isEmpty():
                 raise BadMessages(f"batch {batch_id} holds messages that fail validation")
@@ -189,18 +191,14 @@ def make_batch_handler(
             )
             good = checked.where(F.col("reason").isNull()) if bad_messages == "quarantine" else checked
             records = good.select(ID_COLUMN, *RECORD_COLUMNS, F.col("timestamp").alias("kafka_received_at"))
-            base = prepare_microbatch(records).persist()
-            cleaned = fill_microbatch(base, processed_at).persist()
+            base = keep(prepare_microbatch(records))
+            cleaned = keep(fill_microbatch(base, processed_at, keep))
             write_batch(cleaned, paths.clean, batch_id)
             write_batch(batch_summary(cleaned, batch_id).drop("batch_id"), paths.metrics, batch_id)
             write_batch(batch_label_counts(cleaned, batch_id).drop("batch_id"), paths.labels, batch_id)
             log.info("batch %d stored", batch_id)
             if after_write:
                 after_write(batch_id)
-        finally:
-            for frame in (checked, base, cleaned):
-                if frame is not None:
-                    frame.unpersist()
 
     return handle
 

@@ -207,6 +207,16 @@ def test_bad_message_modes(spark, scratch):
     assert not path_exists(spark, empty.clean)
 
 
+def test_a_batch_is_read_once(spark, scratch):
+    sent = _envelopes(spark, _records(5, 4) + ["{bad", _msg(student_id=9, family_income=None)])
+    read = spark.sparkContext.accumulator(0)
+    batch = spark.createDataFrame(sent.rdd.map(lambda row: (read.add(1), row)[1]), ENVELOPE_SCHEMA)
+    paths = ZonePaths(scratch)
+    make_batch_handler(paths)(batch, 0)
+    assert read.value == 6
+    assert spark.read.parquet(paths.clean).count() == 6
+
+
 def test_batch_label_counts_add_up(spark, small_dir):
     counts = ingest.batch_label_counts(spark, small_dir)
     assert counts.dtypes == [("batch_id", "bigint"), ("kind", "string"), ("label", "string"), ("n", "bigint")]

@@ -26,6 +26,7 @@ from cohort_analytics.operators.profiling import describe_numeric, describe_text
 from cohort_analytics.operators.quantiles import cumulative_counts, exact_quantiles, global_row_number
 from cohort_analytics.plans.notebook import dummy_columns
 from cohort_analytics.schema import CLAMP_RANGES
+from cohort_analytics.session import kept_frames
 
 
 def test_label_rule(spark):
@@ -295,6 +296,21 @@ def test_fill_group_medians_against_brute_force(spark, approximate):
         assert {i: v[at] for i, v in got.items()} == pytest.approx({r[0]: filled.get(r[0], rest) for r in rows})
 
 
+def test_kept_medians_are_computed_once(spark):
+    rows = [("a", 1.0, None), ("a", None, 2.0), ("a", None, 2.0), ("b", float("nan"), 5.0), (None, None, None), (None, 9.0, 4.0)]
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: (read.add(1), row)[1])
+    df = spark.createDataFrame(counted, "k string, v double, w double")
+    keys = {"v": "k", "w": "k"}
+    with kept_frames() as keep:
+        filled = fill_group_medians(df, keys, approximate=True, keep=keep)
+        assert read.value == len(rows)
+        kept = filled.collect()
+        # Complete and incomplete rows are read for the columns' medians and for the result.
+        assert read.value == 5 * len(rows)
+    assert sorted(map(str, kept)) == sorted(map(str, fill_group_medians(df, keys, approximate=True).collect()))
+
+
 def test_fill_group_medians_of_empty_and_valueless_columns(spark):
     df = spark.createDataFrame([("a", None), (None, None)], "k string, v double")
     assert [r["v"] for r in fill_group_medians(df, {"v": "k"}).collect()] == [None, None]
