Count the labels of a stream batch in one pass

Symptom: batch_label_counts went over the cleaned rows of each batch twice, once for the raw labels and once for the outcomes. The job also computed the batch's medians again and again, which the commit before this one ended.
Evidence: Over 950,000 messages, before both commits, it read 983,856 rows in 49 stages and shuffled 130 MB. Two of the stages grouped the same cleaned rows by label.
Fix: The rows are grouped by raw label once, and both kinds of counts are made from these few groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1285 -> 925 s, shuffle 1.38 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 14.70 -> 8.99 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4220 -> 2946 s, shuffle 7.90 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 87.59 -> 53.89 GB, longest task 51 -> 53 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1169 -> 901 s, shuffle 1.41 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 14.68 -> 8.99 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -108,9 +108,11 @@ def batch_summary(cleaned: DataFrame, batch_id: int) -> DataFrame:
 def batch_label_counts(cleaned: DataFrame, batch_id: int) -> DataFrame:
     """Rows of one batch per raw label spelling and per normalised outcome; NULL is a group of either kind."""
     raw = cleaned.groupBy(F.col(LABEL_COLUMN).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    outcomes = raw.groupBy(normalized_label(F.col("label")).alias("label")).agg(F.sum("n").alias("n"))
-    kinds = raw.withColumn("kind", F.lit("raw")).unionByName(outcomes.withColumn("kind", F.lit("normalised")))
-    return kinds.select(F.lit(batch_id).cast("long").alias("batch_id"), "kind", "label", "n")
+    # Both kinds come from one count of the rows; a union of two aggregates would count them twice.
+    kinds = {"raw": F.col("label"), "normalised": normalized_label(F.col("label"))}
+    both = F.array(*[F.struct(F.lit(kind).alias("kind"), label.alias("label"), "n") for kind, label in kinds.items()])
+    counts = raw.select(F.inline(both)).groupBy("kind", "label").agg(F.sum("n").alias("n"))
+    return counts.select(F.lit(batch_id).cast("long").alias("batch_id"), "kind", "label", "n")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -15,7 +15,14 @@ from cohort_analytics.plans import ingest
 from cohort_analytics.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
 from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages, with_validation
 from cohort_analytics.streaming import consumer
-from cohort_analytics.streaming.consumer import BadMessages, checked_batch, make_batch_handler, run_consumer, ZonePaths
+from cohort_analytics.streaming.consumer import (
+    BadMessages,
+    ZonePaths,
+    batch_label_counts,
+    checked_batch,
+    make_batch_handler,
+    run_consumer,
+)
 from cohort_analytics.streaming.transport import FileTopic
 
 GOOD = {"student_id": 1, "gender": "Female", "age": 18.0, "parental_education_level": 4.0, "family_income": 40000.0,
@@ -217,6 +224,19 @@ def test_a_batch_is_read_once(spark, scratch):
     assert spark.read.parquet(paths.clean).count() == 6
 
 
+def test_label_counts_read_a_batch_once(spark):
+    labels = ["Pass", "Pass", " pass ", "1", "no", "?", "", None, None]
+    batch = spark.createDataFrame([(label,) for label in labels], "pass_fail string").persist()
+    counts = batch_label_counts(batch, 7)
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("InMemoryTableScan") == 1
+    assert counts.dtypes == [("batch_id", "bigint"), ("kind", "string"), ("label", "string"), ("n", "bigint")]
+    expected = {("raw", label): n for label, n in Counter(labels).items()}
+    expected |= {("normalised", "Pass"): 4, ("normalised", "Fail"): 1, ("normalised", None): 4}
+    assert sorted(map(str, counts.collect())) == sorted(f"Row(batch_id=7, kind={k!r}, label={v!r}, n={n})" for (k, v), n in expected.items())
+    assert batch_label_counts(batch.limit(0), 7).collect() == []
+    batch.unpersist()
+
+
 def test_batch_label_counts_add_up(spark, small_dir):
     counts = ingest.batch_label_counts(spark, small_dir)
     assert counts.dtypes == [("batch_id", "bigint"), ("kind", "string"), ("label", "string"), ("n", "bigint")]
