@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohort_analytics.functions.numeric import nan_to_null
 from cohort_analytics.operators.cleaning import fill_group_medians
 from cohort_analytics.schema import ID_COLUMN, LABEL_COLUMN, RECORD_COLUMNS
-from cohort_analytics.session import new_run_dir, shared_dir
+from cohort_analytics.session import kept_frames, new_run_dir, shared_dir
 from cohort_analytics.sources.messages import decode_payload
 from cohort_analytics.sources.tables import read_table, table_path
 from cohort_analytics.streaming.consumer import (
@@ -42,8 +42,9 @@ def publish_student_records(spark: SparkSession, data_dir: str, topic=None) -> D
     what a consumer receives.
     """
     topic = topic or FileTopic(new_run_dir(spark, "topics"))
-    records = clean_for_publish(read_table(spark, data_dir, "student_raw"))
-    publish(records, topic)
+    with kept_frames() as keep:
+        records = clean_for_publish(read_table(spark, data_dir, "student_raw"), keep)
+        publish(records, topic)
     return decode_payload(topic.read(spark)).select(*RECORD_COLUMNS)
 
 
@@ -125,20 +126,25 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     root = root or new_run_dir(spark, "ingest")
     topic = FileTopic(f"{root}/topic")
-    records = clean_for_publish(read_table(spark, data_dir, "student_raw"))
-    publish(records, topic)
+    with kept_frames() as keep:
+        records = clean_for_publish(read_table(spark, data_dir, "student_raw"), keep)
+        publish(records, topic)
     paths = consume(spark, topic, f"{root}/consumer")
     published = decode_payload(topic.read(spark)).select(*RECORD_COLUMNS)
     stored = read_zone(spark, paths.clean)
-    pub = published.groupBy(LABEL_COLUMN).agg(F.count(F.lit(1)).alias("published_rows"))
+    # Each distinct record with its copies: one reading of the topic gives the rows and the records of a label.
+    distinct = published.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    pub = distinct.groupBy(LABEL_COLUMN).agg(
+        F.sum("copies").alias("published_rows"), F.count(F.lit(1)).alias("distinct_published")
+    )
     sto = stored.groupBy(LABEL_COLUMN).agg(F.count(F.lit(1)).alias("stored_rows"))
     out = pub.join(sto, pub[LABEL_COLUMN].eqNullSafe(sto[LABEL_COLUMN]), "full").select(
         F.coalesce(pub[LABEL_COLUMN], sto[LABEL_COLUMN]).alias(LABEL_COLUMN),
         F.coalesce("published_rows", F.lit(0)).cast("long").alias("published_rows"),
         F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
+        "distinct_published",
     ).persist()
-    distinct_published = published.select(*RECORD_COLUMNS).distinct().count()
-    stored_total = stored.count()
+    stored_total, distinct_published = out.agg(F.sum("stored_rows"), F.sum("distinct_published")).first()
     if stored_total != distinct_published:
         raise AssertionError(
             f"clean zone holds {stored_total} rows for {distinct_published} distinct published records"

@@ -12,8 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohort_analytics.plans import ingest
-from cohort_analytics.schema import ENVELOPE_SCHEMA, RECORD_FIELDS
-from cohort_analytics.sources.messages import decode_messages, encode_records_json, quarantine_bad_messages, with_validation
+from cohort_analytics.schema import ENVELOPE_SCHEMA, ID_RECORD_SCHEMA, RECORD_FIELDS
+from cohort_analytics.sources.messages import (
+    decode_messages,
+    decode_payload,
+    encode_records_json,
+    quarantine_bad_messages,
+    with_validation,
+)
 from cohort_analytics.streaming import consumer
 from cohort_analytics.streaming.consumer import (
     BadMessages,
@@ -248,6 +254,25 @@ def test_batch_label_counts_add_up(spark, small_dir):
     assert {r["label"] for r in rows if r["kind"] == "normalised"} <= {"Pass", "Fail", None}
 
 
+def test_ingest_reads_the_export_and_the_topic_once(spark, scratch, monkeypatch):
+    first = GOOD | {"stress_level": 4.0}
+    records = [first, first]  # a row that comes twice is published once
+    records += [first | {"student_id": 2}, first | {"student_id": 3, "family_income": None}]  # the same message as the first
+    records += [first | {"pass_fail": None, "sleep_hours": None}, first | {"pass_fail": "no", "age": math.nan, "stress_level": None}]
+    read = {"export": spark.sparkContext.accumulator(0), "topic": spark.sparkContext.accumulator(0)}
+
+    def counted(rows, place):
+        seen = read[place]
+        return spark.createDataFrame(rows.rdd.map(lambda row: (seen.add(1), row)[1]), rows.schema)
+
+    export = spark.createDataFrame([tuple(r[name] for name in ID_RECORD_SCHEMA.names) for r in records], ID_RECORD_SCHEMA)
+    monkeypatch.setattr(ingest, "read_table", lambda *_: counted(export, "export"))
+    monkeypatch.setattr(ingest, "decode_payload", lambda messages: decode_payload(counted(messages, "topic")))
+    found = {row["pass_fail"]: tuple(row)[1:] for row in ingest.ingest_end_to_end(spark, "", scratch).collect()}
+    assert found == {"Pass": (3, 1), None: (1, 1), "no": (1, 1)}
+    assert {place: seen.value for place, seen in read.items()} == {"export": 6, "topic": 5}
+
+
 def test_missing_stress_takes_its_band_median(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/student_raw.parquet")
     after = ingest.impute_banded_median(spark, small_dir)
